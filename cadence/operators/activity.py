@@ -16,8 +16,15 @@ from cadence.functions import text, timefmt
 from cadence.operators import sequences
 from cadence.operators.star import PLAY_PAGE
 
-IS_PLAY = F.col("page") == F.lit(PLAY_PAGE)
-KNOWN = text.known_user("userId")
+
+def is_play():
+    """True for a play event."""
+    return F.col("page") == F.lit(PLAY_PAGE)
+
+
+def known():
+    """True for a logged-in user id."""
+    return text.known_user("userId")
 
 
 def distinct_records(log: DataFrame) -> DataFrame:
@@ -26,22 +33,22 @@ def distinct_records(log: DataFrame) -> DataFrame:
 
 
 def known_user_id():
-    return F.when(KNOWN, F.col("userId"))
+    return F.when(known(), F.col("userId"))
 
 
 def daily_active_users(log: DataFrame) -> DataFrame:
     day = timefmt.utc_day("ts").alias("day")
     return log.groupBy(day).agg(
         F.count_distinct(known_user_id()).alias("active_users"),
-        F.count_distinct(F.when(KNOWN & IS_PLAY, F.col("userId"))).alias("listeners"),
+        F.count_distinct(F.when(known() & is_play(), F.col("userId"))).alias("listeners"),
         F.count(F.lit(1)).alias("events"),
-        F.count_if(IS_PLAY).alias("plays"),
+        F.count_if(is_play()).alias("plays"),
     )
 
 
 def weekly_active_users(log: DataFrame) -> DataFrame:
     week = timefmt.week_monday(timefmt.utc_day("ts")).alias("week_start")
-    per_user = log.where(KNOWN).groupBy(week, "userId").agg(
+    per_user = log.where(known()).groupBy(week, "userId").agg(
         F.max(F.col("level") == F.lit("paid")).alias("_paid"),
         F.min(F.coalesce(F.col("level") == F.lit("free"), F.lit(False))).alias("_all_free"),
     )
@@ -53,7 +60,7 @@ def weekly_active_users(log: DataFrame) -> DataFrame:
 
 
 def paid_free_plays_daily(log: DataFrame) -> DataFrame:
-    plays = log.where(IS_PLAY)
+    plays = log.where(is_play())
     return plays.groupBy(timefmt.utc_day("ts").alias("day"), "level").agg(
         F.count(F.lit(1)).alias("plays"),
         F.coalesce(F.sum("length"), F.lit(0.0)).cast("double").alias("seconds"),
@@ -63,7 +70,7 @@ def paid_free_plays_daily(log: DataFrame) -> DataFrame:
 
 def gender_level_crosstab(log: DataFrame) -> DataFrame:
     """Plays per gender with one column per level, as conditional counts (no pivot pass)."""
-    return log.where(IS_PLAY).groupBy("gender").agg(
+    return log.where(is_play()).groupBy("gender").agg(
         F.count_if(F.col("level") == F.lit("free")).alias("free"),
         F.count_if(F.col("level") == F.lit("paid")).alias("paid"),
         F.count(F.lit(1)).alias("total"),
@@ -72,7 +79,7 @@ def gender_level_crosstab(log: DataFrame) -> DataFrame:
 
 def session_summary(log: DataFrame) -> DataFrame:
     rows = distinct_records(log)
-    play = IS_PLAY
+    play = is_play()
     pair = F.when(play & F.col("song").isNotNull() & F.col("artist").isNotNull(), F.struct("song", "artist"))
     out = rows.groupBy(F.col("sessionId").alias("session_id")).agg(
         F.min(known_user_id()).alias("user_id"),
@@ -112,19 +119,19 @@ def session_length_percentiles(log: DataFrame) -> DataFrame:
 
 
 def gap_sessions(log: DataFrame, gap: int = 1_800_000) -> DataFrame:
-    rows = distinct_records(log).where(KNOWN)
+    rows = distinct_records(log).where(known())
     numbered = sequences.gap_sessions(rows, ["userId"], "ts", gap)
     return numbered.groupBy(F.col("userId").alias("user_id"), "session_no").agg(
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
         F.count(F.lit(1)).alias("events"),
-        F.count_if(IS_PLAY).alias("plays"),
+        F.count_if(is_play()).alias("plays"),
         F.count_distinct("sessionId").alias("source_sessions"),
     )
 
 
 def user_listening_time(log: DataFrame) -> DataFrame:
-    plays = distinct_records(log).where(IS_PLAY & KNOWN)
+    plays = distinct_records(log).where(is_play() & known())
     return plays.groupBy(F.col("userId").alias("user_id")).agg(
         F.count(F.lit(1)).alias("plays"),
         F.sum("length").cast("double").alias("seconds"),
@@ -137,7 +144,7 @@ def user_listening_time(log: DataFrame) -> DataFrame:
 
 
 def _level_rows(log: DataFrame) -> DataFrame:
-    return log.where(KNOWN & F.col("level").isNotNull())
+    return log.where(known() & F.col("level").isNotNull())
 
 
 def level_changes(log: DataFrame, chunk_ms: int = 86_400_000) -> DataFrame:
@@ -204,7 +211,7 @@ def users_latest(log: DataFrame) -> DataFrame:
     partially before the shuffle.
     """
     latest = F.max(F.struct("ts", "level", "firstName", "lastName", "gender", "location"))
-    agg = log.where(KNOWN).groupBy("userId").agg(latest.alias("_l"))
+    agg = log.where(known()).groupBy("userId").agg(latest.alias("_l"))
     return agg.select(
         text.user_id_int("userId").alias("user_id"),
         F.col("_l.firstName").alias("first_name"),
@@ -217,14 +224,14 @@ def users_latest(log: DataFrame) -> DataFrame:
 
 
 def plays_by_region(log: DataFrame) -> DataFrame:
-    plays = log.where(IS_PLAY).select(F.explode(text.region_codes("location")).alias("region"), "userId")
+    plays = log.where(is_play()).select(F.explode(text.region_codes("location")).alias("region"), "userId")
     return plays.groupBy("region").agg(
         F.count(F.lit(1)).alias("plays"), F.count_distinct(known_user_id()).alias("listeners")
     )
 
 
 def plays_by_platform(log: DataFrame) -> DataFrame:
-    plays = log.where(IS_PLAY).withColumn("platform", text.platform("userAgent"))
+    plays = log.where(is_play()).withColumn("platform", text.platform("userAgent"))
     return plays.groupBy("platform").agg(
         F.count(F.lit(1)).alias("plays"),
         F.count_distinct(known_user_id()).alias("listeners"),
@@ -254,7 +261,7 @@ def error_rate_hourly(log: DataFrame) -> DataFrame:
 
 
 def new_vs_returning_daily(log: DataFrame) -> DataFrame:
-    days = log.where(IS_PLAY & KNOWN).select("userId", timefmt.utc_day("ts").alias("day")).distinct()
+    days = log.where(is_play() & known()).select("userId", timefmt.utc_day("ts").alias("day")).distinct()
     first = days.groupBy("userId").agg(F.min("day").alias("_first"))
     joined = days.join(first, "userId")
     return joined.groupBy("day").agg(
@@ -264,13 +271,13 @@ def new_vs_returning_daily(log: DataFrame) -> DataFrame:
 
 
 def weekly_retention_cohorts(log: DataFrame) -> DataFrame:
-    users = log.where(KNOWN).groupBy("userId").agg(F.min("registration").alias("_reg"))
+    users = log.where(known()).groupBy("userId").agg(F.min("registration").alias("_reg"))
     users = users.where(F.col("_reg").isNotNull()).select(
         "userId", timefmt.week_monday(timefmt.utc_day(F.col("_reg").cast("bigint"))).alias("cohort_week")
     )
     sizes = users.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
     active = (
-        log.where(IS_PLAY & KNOWN)
+        log.where(is_play() & known())
         .select("userId", timefmt.week_monday(timefmt.utc_day("ts")).alias("activity_week"))
         .distinct()
     )
@@ -289,7 +296,7 @@ def weekly_retention_cohorts(log: DataFrame) -> DataFrame:
 
 
 def repeat_listens_in_session(log: DataFrame) -> DataFrame:
-    plays = log.where(IS_PLAY & F.col("song").isNotNull() & F.col("artist").isNotNull())
+    plays = log.where(is_play() & F.col("song").isNotNull() & F.col("artist").isNotNull())
     out = plays.groupBy(F.col("sessionId").alias("session_id"), F.col("userId").alias("user_id"), "song", "artist").agg(
         F.count_distinct(timefmt.millis_to_seconds("ts")).alias("times"),
         F.min("ts").alias("first_ts"),
@@ -304,7 +311,7 @@ def play_gaps_per_user(log: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
     The lower median is found from the per-user histogram of gap values with a
     chunked running count, so no task holds all gaps of a hot user.
     """
-    plays = distinct_records(log).where(IS_PLAY & KNOWN).select("userId", "ts")
+    plays = distinct_records(log).where(is_play() & known()).select("userId", "ts")
     plays = plays.withColumn("_chunk", F.floor(F.col("ts") / F.lit(chunk_ms)))
     prev = sequences.previous_row(plays, ["userId"], ["ts"], ["ts"], "_chunk", "_p")
     gaps = prev.where(F.col("_p").isNotNull()).select("userId", (F.col("ts") - F.col("_p.ts")).alias("gap"))
@@ -330,8 +337,8 @@ def play_gaps_per_user(log: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
 
 
 def time_to_first_play(log: DataFrame) -> DataFrame:
-    per = log.where(KNOWN).groupBy("userId").agg(
-        F.min("registration").alias("_reg"), F.min(F.when(IS_PLAY, F.col("ts"))).alias("first_play_ts")
+    per = log.where(known()).groupBy("userId").agg(
+        F.min("registration").alias("_reg"), F.min(F.when(is_play(), F.col("ts"))).alias("first_play_ts")
     )
     per = per.where(F.col("first_play_ts").isNotNull())
     return per.select(
@@ -343,9 +350,9 @@ def time_to_first_play(log: DataFrame) -> DataFrame:
 
 
 def users_without_plays(log: DataFrame) -> DataFrame:
-    per = log.where(KNOWN).groupBy("userId").agg(
+    per = log.where(known()).groupBy("userId").agg(
         F.count(F.lit(1)).alias("events"),
-        F.max(IS_PLAY).alias("_played"),
+        F.max(is_play()).alias("_played"),
         F.array_sort(F.collect_set("page")).alias("pages"),
         F.max("ts").alias("last_ts"),
     )

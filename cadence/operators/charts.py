@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions import text, timefmt
 from cadence.operators import ranking, star
-from cadence.operators.activity import IS_PLAY, known_user_id
+from cadence.operators.activity import is_play, known_user_id
 
 
 def plays_by_hour_and_weekday(fact: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def songs_never_played(fact: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def unmatched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    plays = log.where(IS_PLAY)
+    plays = log.where(is_play())
     keys = catalog.select(F.col("title").alias("_t"), F.col("artist_name").alias("_a")).distinct()
     cond = (F.col("song") == F.col("_t")) & (F.col("artist") == F.col("_a"))
     return plays.join(keys, cond, "left_anti")
