@@ -534,3 +534,90 @@ FROM a WHERE n_names >= 2 OR n_locations >= 2 OR n_lat >= 2 OR n_lon >= 2
 def artist_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist ids recorded with several names, locations or coordinates."""
     return charts.artist_name_conflicts(landed.song_catalog(spark, data_dir))
+
+
+def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, empty strings, distinct values, extremes and longest text of every landed column."""
+    from cadence.operators.profile import column_profile
+
+    log = column_profile(landed.listen_log(spark, data_dir), "listen_log")
+    songs = column_profile(landed.song_catalog(spark, data_dir), "song_catalog")
+    return log.unionByName(songs)
+
+
+def approx_distinct_listeners_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct listeners per day and song, from mergeable sketches."""
+    from cadence.operators import sketches
+
+    return sketches.approx_distinct_listeners_daily(_log(spark, data_dir))
+
+
+def approx_song_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and 99th percentile of played song length by level."""
+    from cadence.operators import sketches
+
+    return sketches.approx_song_length_quantiles(_log(spark, data_dir))
+
+
+def approx_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs with at least 0.1% of all plays, from bounded-memory summaries."""
+    from cadence.operators import sketches
+
+    return sketches.approx_top_songs(_log(spark, data_dir))
+
+
+def stratified_sample_by_level(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A reproducible sample of plays: 1% of free plays, 10% of paid plays."""
+    from cadence.operators import sketches
+
+    return sketches.stratified_sample_by_level(_log(spark, data_dir), seed=seed)
+
+
+USER_LEVEL_HISTORY_SQL = f"""
+WITH r AS (SELECT * FROM listen_log WHERE {_KNOWN} AND level IS NOT NULL),
+p AS (SELECT *, lag(level) OVER (PARTITION BY userId ORDER BY ts, level) AS prev FROM r),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR prev <> level THEN 1 ELSE 0 END)
+        OVER (PARTITION BY userId ORDER BY ts, level ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS period FROM p),
+g AS (
+    SELECT userId, period, min(level) AS level, min(ts) AS from_ts,
+        arg_max(firstName, (ts, level)) FILTER (WHERE firstName IS NOT NULL) AS first_name,
+        arg_max(lastName, (ts, level)) FILTER (WHERE lastName IS NOT NULL) AS last_name,
+        arg_max(gender, (ts, level)) FILTER (WHERE gender IS NOT NULL) AS gender
+    FROM s GROUP BY 1, 2
+)
+SELECT TRY_CAST(userId AS INTEGER) AS user_id, level, make_timestamp((from_ts // 1000) * 1000000) AS valid_from,
+    lead(make_timestamp((from_ts // 1000) * 1000000)) OVER (PARTITION BY userId ORDER BY period) AS valid_to,
+    lead(period) OVER (PARTITION BY userId ORDER BY period) IS NULL AS is_current,
+    first_name, last_name, gender
+FROM g
+"""
+
+_PROFILE_COLS = {
+    "listen_log": [("artist", "s"), ("auth", "s"), ("firstName", "s"), ("gender", "s"), ("itemInSession", "n"),
+                   ("lastName", "s"), ("length", "d"), ("level", "s"), ("location", "s"), ("method", "s"),
+                   ("page", "s"), ("registration", "d"), ("sessionId", "n"), ("song", "s"), ("status", "n"),
+                   ("ts", "n"), ("userAgent", "s"), ("userId", "s"), ("source_file", "s")],
+    "song_catalog": [("num_songs", "n"), ("artist_id", "s"), ("artist_latitude", "d"), ("artist_longitude", "d"),
+                     ("artist_location", "s"), ("artist_name", "s"), ("song_id", "s"), ("title", "s"),
+                     ("duration", "d"), ("year", "n"), ("source_file", "s")],
+}
+
+
+def _profile_sql() -> str:
+    parts = []
+    for table, cols in _PROFILE_COLS.items():
+        for name, kind in cols:
+            c = f'"{name}"'
+            empties = f"count(*) FILTER (WHERE {c} = '')" if kind == "s" else "0"
+            nbytes = f"CAST(max(octet_length(encode({c}))) AS BIGINT)" if kind == "s" else "CAST(NULL AS BIGINT)"
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS rows, "
+                f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, CAST({empties} AS BIGINT) AS empties, "
+                f"count(DISTINCT {c}) AS distinct_values, CAST(min({c}) AS VARCHAR) AS min_value, "
+                f"CAST(max({c}) AS VARCHAR) AS max_value, {nbytes} AS max_bytes FROM {table}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+# DuckDB statement: the column profile of the landed log and catalog.
+STAGING_COLUMN_PROFILE_SQL = _profile_sql()
