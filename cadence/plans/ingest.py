@@ -328,6 +328,7 @@ def upsert_song_catalog(spark: SparkSession, data_dir: str, database: str = tabl
     out.write.mode("overwrite").saveAsTable(side)
     spark.sql(f"DROP TABLE IF EXISTS {target}")
     spark.sql(f"ALTER TABLE {side} RENAME TO {target}")
+    spark.catalog.refreshTable(f"{database}.song_catalog")
     _store_errors(jr.error_rows(_checkpointed(parse_song_docs(docs)), "staging_songs"), database)
     return tables.read_table(spark, database, "song_catalog")
 

@@ -110,6 +110,7 @@ def replace_table(df: DataFrame, spec: TableSpec, db: str, buckets: int | None =
     prepared(df, spec, n).write.insertInto(qualified(db, side))
     spark.sql(f"DROP TABLE IF EXISTS {qualified(db, spec.name)}")
     spark.sql(f"ALTER TABLE {qualified(db, side)} RENAME TO {qualified(db, spec.name)}")
+    spark.catalog.refreshTable(f"{db}.{spec.name}")
 
 
 def existing_buckets(spark: SparkSession, db: str, spec: TableSpec) -> int | None:
