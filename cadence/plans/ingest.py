@@ -416,3 +416,43 @@ def run_etl(
     rows = [(s["step"], s["status"], int(s["rows_written"])) for s in steps]
     return spark.createDataFrame(rows, "step string, status string, rows_written bigint")
 
+
+
+LOG_TABLE = "listen_log"
+LEDGER_TABLE = "listen_log_files"
+
+
+def incremental_log_load(
+    spark: SparkSession, database: str, lines: DataFrame, paths: list[str],
+    target: str = LOG_TABLE, ledger: str = LEDGER_TABLE,
+) -> DataFrame:
+    """Append new good log records to the landed log table; safe to stop and rerun.
+
+    Files named in the ledger are skipped. The good records of the other files
+    (in landed types, one row per distinct record, ``source_file`` the least
+    file holding it) are anti-joined with the stored log on all 18 columns,
+    null-safe, after cutting the stored log to the records' time range. The
+    remaining rows are appended, then the files are recorded in the ledger. A
+    run stopped between the two steps finds its rows already stored and
+    appends nothing twice.
+    """
+    tables.create_database(spark, database)
+    log_name, ledger_name = tables.qualified(database, target), tables.qualified(database, ledger)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {ledger_name} (file_path string) USING parquet")
+    done = spark.table(ledger_name)
+    fresh = lines.join(done, "file_path", "left_anti")
+    records = landed_typed_events(fresh, paths)
+    cols = list(schemas.LOG_COLUMNS)
+    distinct = records.groupBy(*cols).agg(F.min("file_path").alias("source_file"))
+    distinct = _checkpointed(distinct)
+    lo, hi = distinct.agg(F.min("ts"), F.max("ts")).first()
+    stored = spark.table(log_name)
+    if lo is not None:
+        stored = stored.where(F.col("ts").between(lo, hi))
+    stored = stored.select(*cols).distinct()
+    cond = [distinct[c].eqNullSafe(stored[c]) for c in cols]
+    new_rows = _checkpointed(distinct.join(stored, cond, "left_anti"))
+    new_rows.select(*schemas.LANDED_LOG.names).write.insertInto(log_name)
+    fresh.select("file_path").distinct().write.insertInto(ledger_name)
+    spark.catalog.refreshTable(f"{database}.{target}")
+    return spark.table(log_name)
