@@ -42,7 +42,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    inc: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 200, lg_k: int = 12
+    inc: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 200, lg_k: int = 12
 ) -> DataFrame:
     """(artist_id, rank, degree, rank_pos) for every node of the incidence."""
     inc = _checkpoint(inc)
@@ -53,9 +53,9 @@ def pagerank(
     nodes = _checkpoint(nodes)
     n = nodes.count()
     ranks = _checkpoint(nodes.withColumn("r", F.lit(1.0 / n)))
+    dangling = ranks.where(F.col("W") == 0).agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
     for _ in range(max_iter):
         x = ranks.select("v", F.when(F.col("W") > 0, F.col("r") / F.col("W")).otherwise(F.lit(0.0)).alias("x"))
-        dangling = ranks.where(F.col("W") == 0).agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
         per_session = linked.join(x, "v").groupBy("s").agg(F.sum("x").alias("_sx"))
         incoming = (
             linked.join(per_session, "s")
@@ -67,8 +67,13 @@ def pagerank(
         new = ranks.join(incoming, "v", "left").select(
             "v", "W", F.col("r").alias("_old"), (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("r")
         )
+        # Each iteration refers to the previous ranks several times, so the
+        # plan is cut every iteration to keep it from growing.
         new = _checkpoint(new)
-        delta = new.agg(F.sum(F.abs(F.col("r") - F.col("_old")))).first()[0]
+        # One pass gives both the change and the next dangling mass.
+        delta, dangling = new.agg(
+            F.sum(F.abs(F.col("r") - F.col("_old"))), F.coalesce(F.sum(F.when(F.col("W") == 0, F.col("r"))), F.lit(0.0))
+        ).first()
         ranks = new.drop("_old")
         if delta < tol:
             break
