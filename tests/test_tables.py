@@ -65,8 +65,9 @@ def test_new_deliveries_pick_first_copies_after_checkpoint(spark):
 def test_upserted_catalog_has_one_latest_row_per_song(spark):
     merged = ingest.upsert_song_catalog(spark, oracle.data_dir("sf0.01"), database="upsert_db")
     assert merged.select("song_id").distinct().count() == merged.count()
+    first = sorted(map(tuple, merged.collect()))
     again = ingest.upsert_song_catalog(spark, oracle.data_dir("sf0.01"), database="upsert_db")
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
+    assert sorted(map(tuple, again.collect())) == first
 
 
 def test_export_partitions_hold_every_fact_row(spark, scratch_dir):
