@@ -49,9 +49,8 @@ def parse_event_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
 def parse_song_docs(docs: DataFrame) -> DataFrame:
     """Parsed song records of raw song documents; a broken document is one malformed record."""
     records = jr.records_from_documents(docs)
-    return jr.parse_records(records, song_fields(), whole=F.col("file_ok") & jr.is_whole_object(F.col("text"))).drop(
-        "file_ok"
-    )
+    whole = F.col("file_ok") & jr.is_whole_object(F.col("text"), F.col("_v"))
+    return jr.parse_records(records, song_fields(), whole=whole).drop("file_ok")
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
