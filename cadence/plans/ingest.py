@@ -376,18 +376,69 @@ def run_etl(
     max_errors: int = 0,
     raise_on_failure: bool = False,
 ) -> DataFrame:
-    """Load raw files into staging, then fill the five star tables; stop at the first failure.
+    """Load the landed raw lines and song files into staging, then fill the star.
+
+    See :func:`run_etl_on`; the raw inputs are the ``incoming_log_lines`` and
+    ``incoming_song_docs`` tables of ``data_dir``.
+    """
+    return run_etl_on(
+        spark,
+        landed.incoming_log_lines(spark, data_dir),
+        landed.incoming_song_docs(spark, data_dir),
+        _event_paths(spark, data_dir),
+        database,
+        max_errors,
+        raise_on_failure,
+    )
+
+
+def run_etl_from_files(
+    spark: SparkSession,
+    log_path: str,
+    song_path: str,
+    paths: list[str],
+    database: str = "cadence_etl",
+    max_errors: int = 0,
+    raise_on_failure: bool = False,
+) -> DataFrame:
+    """The whole job over raw JSON files in storage (nested folders included)."""
+    from cadence.sources import raw_files
+
+    return run_etl_on(
+        spark,
+        raw_files.read_log_files(spark, log_path),
+        raw_files.read_song_files(spark, song_path),
+        paths,
+        database,
+        max_errors,
+        raise_on_failure,
+    )
+
+
+def run_etl_on(
+    spark: SparkSession,
+    lines: DataFrame,
+    docs: DataFrame,
+    paths: list[str],
+    database: str,
+    max_errors: int = 0,
+    raise_on_failure: bool = False,
+) -> DataFrame:
+    """Load raw event and song records into staging, then fill the five star tables; stop at the first failure.
 
     Steps: load_events, load_songs, songplays, users, songs, artists, time.
     Finished steps stay written; later steps are skipped. A failed load
-    writes its error report. Returns (step, status, rows_written); with
-    ``raise_on_failure`` a failure raises an error naming the step.
+    writes its error report. Appends go to existing tables, so a second run
+    without a reset doubles every table, ids continuing after the largest one.
+    Returns (step, status, rows_written); with ``raise_on_failure`` a failure
+    raises an error naming the step.
     """
+    event_fields(paths)
     steps: list[dict] = []
     tables.create_tables(spark, database, schemas.ALL_TABLES)
     loads = [
-        ("load_events", lambda: parsed_events(spark, data_dir), schemas.STAGING_EVENTS),
-        ("load_songs", lambda: parsed_songs(spark, data_dir), schemas.STAGING_SONGS),
+        ("load_events", lambda: _checkpointed(parse_event_lines(lines, paths)), schemas.STAGING_EVENTS),
+        ("load_songs", lambda: _checkpointed(parse_song_docs(docs)), schemas.STAGING_SONGS),
     ]
     for step, parse, spec in loads:
         if steps and steps[-1]["status"] != "ok":
@@ -416,7 +467,6 @@ def run_etl(
     return spark.createDataFrame(rows, "step string, status string, rows_written bigint")
 
 
-
 LOG_TABLE = "listen_log"
 LEDGER_TABLE = "listen_log_files"
 

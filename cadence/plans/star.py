@@ -199,7 +199,7 @@ def load_star(
 
 
 def _count_if_exists(spark: SparkSession, database: str, name: str) -> int:
-    if not spark.catalog.tableExists(name, database):
+    if not spark.catalog.tableExists(f"{database}.{name}"):
         return 0
     return tables.read_table(spark, database, name).count()
 

@@ -59,6 +59,13 @@ def drop_tables(spark: SparkSession, db: str, specs: Iterable[TableSpec] = schem
         spark.sql(f"DROP TABLE IF EXISTS {qualified(db, spec.name)}")
 
 
+def reset_warehouse(spark: SparkSession, db: str, buckets: int | None = None) -> list[str]:
+    """Drop and re-create the seven tables, empty and with their layout; list what exists."""
+    drop_tables(spark, db)
+    create_tables(spark, db, buckets=buckets)
+    return list_tables(spark, db)
+
+
 def list_tables(spark: SparkSession, db: str) -> list[str]:
     """Distinct names of the permanent tables in ``db``."""
     return sorted({t.name for t in spark.catalog.listTables(db) if not t.isTemporary})
@@ -114,7 +121,7 @@ def replace_table(df: DataFrame, spec: TableSpec, db: str, buckets: int | None =
 
 
 def existing_buckets(spark: SparkSession, db: str, spec: TableSpec) -> int | None:
-    if not spec.distribute_by or not spark.catalog.tableExists(spec.name, db):
+    if not spec.distribute_by or not spark.catalog.tableExists(f"{db}.{spec.name}"):
         return None
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(db, spec.name)}").collect()
     for r in rows:
@@ -129,6 +136,6 @@ def read_table(spark: SparkSession, db: str, name: str) -> DataFrame:
 
 def max_value(spark: SparkSession, db: str, name: str, column: str) -> int | None:
     """Greatest value of a column, or None when the table is absent or empty."""
-    if not spark.catalog.tableExists(name, db):
+    if not spark.catalog.tableExists(f"{db}.{name}"):
         return None
     return read_table(spark, db, name).agg(F.max(column)).first()[0]

@@ -219,3 +219,29 @@ def _python_row(obj):
     ts = obj.get("ts")
     ts = None if ts in (None, "") else int(str(ts))
     return uid, ts, obj.get("song"), sid
+
+
+def _write(path, text):
+    import os
+
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(text)
+
+
+def test_etl_from_nested_files_then_reset(spark, scratch_dir):
+    from cadence.plans import tables
+
+    logs, songs = f"{scratch_dir}/raw/log_data", f"{scratch_dir}/raw/song_data"
+    _write(f"{logs}/2018/11/a.json", "\n".join(json.dumps(e) for e in EVENTS[:5]) + "\n")
+    _write(f"{logs}/2018/12/31/b.json", "\n".join(json.dumps(e, indent=2) for e in EVENTS[5:]) + "\n")
+    for i, s in enumerate(SONGS[:3]):
+        _write(f"{songs}/A/B/C/TR{i}.json", json.dumps(s, indent=4) + "\n")
+    _write(f"{songs}/A/B/D/TR34.json", json.dumps(SONGS[3], indent=4) + "\n" + json.dumps(SONGS[4], indent=4) + "\n")
+    steps = ingest.run_etl_from_files(spark, logs, songs, PATHS, database="files_db", raise_on_failure=True)
+    assert all(r.status == "ok" for r in steps.collect())
+    want = {"staging_events": 8, "staging_songs": 5, "songplays": 4, "users": 4, "songs": 4, "artists": 3, "time": 3}
+    assert {t: spark.table(f"files_db.{t}").count() for t in want} == want
+    names = tables.reset_warehouse(spark, "files_db")
+    assert set(want) <= set(names)
+    assert all(spark.table(f"files_db.{t}").count() == 0 for t in want)
