@@ -1,15 +1,16 @@
-"""Readers of raw JSON files from a storage location.
+"""Readers of raw JSON files from a storage location (nested folders included).
 
-Files are read whole (Spark's binary file source, nested folders included), so
-each line keeps its exact line number and a pretty-printed record never spans
-two tasks. Log files become ``(file_path, line_no, line)`` rows and song files
-``(file_path, content)`` rows, the shapes the JSON loaders take.
+Log files become ``(file_path, line_no, line)`` rows and song files
+``(file_path, content)`` rows, the shapes the JSON loaders take. Log files are
+read as splittable text, so one large file spreads over many tasks while every
+line keeps its exact number; song files are documents and are read whole.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def _files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
@@ -39,8 +40,31 @@ def file_lines(files: DataFrame, root: str) -> DataFrame:
 
 
 def read_log_files(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:
-    """Every line of every log file under ``path``."""
-    return file_lines(_files(spark, path, pattern).select("path", "content"), path)
+    """Every line of every log file under ``path``, numbered from 1 in each file.
+
+    Within one split Spark reads lines in file order, and a row's increasing
+    id is contiguous inside its split. A line's number is its position in its
+    split plus the line counts of the file's earlier splits, taken from one
+    small row per split. Lines end at ``\n`` only, as in :func:`file_lines`.
+    """
+    text = (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", pattern)
+        .option("lineSep", "\n")
+        .text(path)
+    )
+    rows = text.select(
+        relative_path(F.col("_metadata.file_path"), path).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
+    )
+    splits = rows.groupBy("file_path", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    return rows.join(splits, ["file_path", "_block"]).select(
+        "file_path", (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("line_no"), "line"
+    )
 
 
 def read_song_files(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:

@@ -245,3 +245,29 @@ def test_etl_from_nested_files_then_reset(spark, scratch_dir):
     names = tables.reset_warehouse(spark, "files_db")
     assert set(want) <= set(names)
     assert all(spark.table(f"files_db.{t}").count() == 0 for t in want)
+
+
+def test_log_files_split_across_tasks_keep_exact_line_numbers(spark, scratch_dir):
+    from cadence.sources import raw_files
+
+    root = f"{scratch_dir}/split_logs"
+    big = "".join(json.dumps({"n": i, "song": "x" * (i % 17)}) + "\n" for i in range(3000))
+    # Made-up odd lines for the test: CRLF endings, blanks, a broken record, no final newline.
+    odd = 'one\r\ntwo\n\n  \n{"broken": \nlast'
+    _write(f"{root}/2018/11/big.json", big)
+    _write(f"{root}/2018/odd.json", odd)
+    _write(f"{root}/empty.json", "")
+    _write(f"{root}/skip.txt", "not a log\n")
+    want = set()
+    for rel, text in [("2018/11/big.json", big), ("2018/odd.json", odd)]:
+        body = text[:-1] if text.endswith("\n") else text
+        want |= {(rel, i + 1, line) for i, line in enumerate(body.split("\n"))}
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = raw_files.read_log_files(spark, root)
+        got = {(r.file_path, r.line_no, r.line) for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == want
+    assert len(got) == 3000 + 6
