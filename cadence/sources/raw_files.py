@@ -39,26 +39,24 @@ def file_lines(files: DataFrame, root: str) -> DataFrame:
     )
 
 
-def read_log_files(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:
-    """Every line of every log file under ``path``, numbered from 1 in each file.
+def split_lines(text: DataFrame, root: str) -> DataFrame:
+    """(file_path, _block, line) of a text-source read, paths relative to ``root``."""
+    return text.select(
+        relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+    )
+
+
+def number_lines(rows: DataFrame) -> DataFrame:
+    """(file_path, line_no, line) of :func:`split_lines` rows, numbered from 1 in each file.
 
     Within one split Spark reads lines in file order, and a row's increasing
     id is contiguous inside its split. A line's number is its position in its
     split plus the line counts of the file's earlier splits, taken from one
-    small row per split. Lines end at ``\n`` only, as in :func:`file_lines`.
+    small row per split. ``rows`` must hold every split of each of its files.
     """
-    text = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", pattern)
-        .option("lineSep", "\n")
-        .text(path)
-    )
-    rows = text.select(
-        relative_path(F.col("_metadata.file_path"), path).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_id"),
-        F.col("value").alias("line"),
-    )
+    rows = rows.withColumn("_id", F.monotonically_increasing_id())
     splits = rows.groupBy("file_path", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
     earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
@@ -67,6 +65,21 @@ def read_log_files(spark: SparkSession, path: str, pattern: str = "*.json") -> D
     )
 
 
+def read_log_files(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:
+    """Every line of every log file under ``path``, numbered from 1 in each file.
+
+    Files are read as splittable text, so one large file spreads over many
+    tasks; lines end at ``\\n`` only, as in :func:`file_lines`.
+    """
+    text = (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", pattern)
+        .option("lineSep", "\n")
+        .text(path)
+    )
+    return number_lines(split_lines(text, path))
+
+
 def read_song_files(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:
     """Every song file under ``path`` as one text row."""
     files = _files(spark, path, pattern)

@@ -271,3 +271,29 @@ def test_log_files_split_across_tasks_keep_exact_line_numbers(spark, scratch_dir
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == want
     assert len(got) == 3000 + 6
+
+
+def test_streamed_log_ingest_numbers_lines_of_split_files(spark, scratch_dir):
+    from cadence.streaming import jobs
+
+    folder = f"{scratch_dir}/arriving_logs"
+    good = [json.dumps(EVENTS[i % len(EVENTS)]) for i in range(1200)]
+    bad_at = {7: '{"userId": ', 555: "not json", 1200: '{"sessionId": "x"}'}
+    lines = list(good)
+    for pos in sorted(bad_at):
+        lines.insert(pos - 1, bad_at[pos])
+    _write(f"{folder}/2018/11/day.json", "\n".join(lines) + "\n")
+    _write(f"{folder}/small.json", json.dumps(EVENTS[0]) + "\n" + "{oops\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        loaded = jobs.log_ingest(
+            spark, folder, PATHS, f"{scratch_dir}/sink", f"{scratch_dir}/quarantine", f"{scratch_dir}/state"
+        )
+        assert loaded.count() == 1201
+        quarantined = spark.read.parquet(f"{scratch_dir}/quarantine")
+        got = {(r.filename, r.line_number, r.record) for r in quarantined.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = {("2018/11/day.json", pos, text) for pos, text in bad_at.items()} | {("small.json", 2, "{oops")}
+    assert got == want
