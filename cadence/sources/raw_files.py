@@ -30,15 +30,6 @@ def relative_path(path_col: Column, root: str) -> Column:
     return F.when(F.instr(path, prefix) == 1, F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(path)
 
 
-def file_lines(files: DataFrame, root: str) -> DataFrame:
-    """(file_path, line_no, line) of (path, content) rows; a final newline ends the last line."""
-    text = F.decode(F.col("content"), "UTF-8")
-    lines = F.split(F.regexp_replace(text, r"\n$", ""), "\n")
-    return files.select(relative_path(F.col("path"), root).alias("file_path"), F.posexplode(lines).alias("_i", "line")).select(
-        "file_path", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line"
-    )
-
-
 def split_lines(text: DataFrame, root: str) -> DataFrame:
     """(file_path, _block, line) of a text-source read, paths relative to ``root``."""
     return text.select(
@@ -69,7 +60,7 @@ def read_log_files(spark: SparkSession, path: str, pattern: str = "*.json") -> D
     """Every line of every log file under ``path``, numbered from 1 in each file.
 
     Files are read as splittable text, so one large file spreads over many
-    tasks; lines end at ``\\n`` only, as in :func:`file_lines`.
+    tasks; lines end at ``\\n`` only, so a ``\\r`` stays part of its line.
     """
     text = (
         spark.read.option("recursiveFileLookup", "true")
