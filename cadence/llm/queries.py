@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import bpe, decontaminate, language, quality, tokenbin
+from cadence.llm import bpe, decontaminate, language, private, quality, tokenbin
 from cadence.session import new_checkpoint_location
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -64,3 +64,13 @@ def document_token_file(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     path = new_checkpoint_location(spark, "token_ids")
     tokenbin.write_token_ids(_table(spark, data_dir, "documents"), path, tokenizer_file(tokenizer_dir), VOCABULARY_SIZE)
     return tokenbin.token_checksums(spark, path)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data or secrets."""
+    found = private.find_private(_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == private.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *[count(k) for k in ("email", "ip", "card", "phone")],
+        F.sha2(private.span_list(F.col("base")).cast("binary"), 256).alias("base_sha256"), private.span_list(F.col("spans")).alias("spans"),
+    )
