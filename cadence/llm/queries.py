@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import bpe, decontaminate, language, private, quality, tokenbin
+from cadence.llm import bpe, decontaminate, language, private, quality, tokenbin, warc
 from cadence.session import new_checkpoint_location
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -74,3 +74,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[count(k) for k in ("email", "ip", "card", "phone")],
         F.sha2(private.span_list(F.col("base")).cast("binary"), 256).alias("base_sha256"), private.span_list(F.col("spans")).alias("spans"),
     )
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives, then list their records as read back."""
+    path = new_checkpoint_location(spark, "archives")
+    pages = _table(spark, data_dir, "pages")
+    warc.write_pages(pages, path)
+    return warc.page_records(warc.read_records(spark, path), pages.schema["page_id"].dataType.simpleString())
