@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import bpe, decontaminate, language, private, quality, tokenbin, warc
+from cadence.llm import bpe, decontaminate, language, near_duplicate, private, quality, tokenbin, warc
 from cadence.session import new_checkpoint_location
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -82,3 +82,8 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages")
     warc.write_pages(pages, path)
     return warc.page_records(warc.read_records(spark, path), pages.schema["page_id"].dataType.simpleString())
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    return near_duplicate.near_duplicate_classes(_table(spark, data_dir, "documents"), ["doc_id"]).drop("row")
