@@ -9,8 +9,8 @@ iterate over the (session, artist) incidence rows, which grow linearly:
   x(u) = r(u)/W(u), the sum over v's sessions s of (S(s) - x(v)) where
   S(s) is the sum of x over the artists of s; and W(u) is the sum over u's
   sessions of (artists in s - 1).
-* Connected components: label propagation of the least artist id, alternating
-  artist -> session -> artist.
+* Connected components: propagation of the least artist id, alternating
+  artist -> session -> artist, with labels replaced by their own labels.
 
 Each iteration is a few aggregates and joins; state is checkpointed to the
 shared checkpoint folder every iteration to cut lineage. The neighbour count
@@ -77,6 +77,8 @@ def pagerank(
         ranks = new.drop("_old")
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {max_iter} rounds")
     sketches = linked.groupBy("s").agg(F.hll_sketch_agg("v", lg_k).alias("_sk"))
     union = linked.join(sketches, "s").groupBy("v").agg(F.hll_union_agg("_sk").alias("_u"))
     degree = union.select("v", (F.hll_sketch_estimate("_u") - F.lit(1)).alias("degree"))
@@ -97,22 +99,32 @@ def with_rank_position(ranked: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(inc: DataFrame, max_iter: int = 100) -> DataFrame:
-    """(artist_id, component, component_size): component is the least reachable node id."""
-    linked = _checkpoint(inc.where(F.col("s").isNotNull()))
+def incidence_components(inc: DataFrame) -> DataFrame:
+    """(v, component) for every node of (s, v) rows: the least node reachable through shared groups ``s``.
+
+    Each round gives a node the least label of its groups, passes that on to
+    the node it was labelled by so far, and then replaces every label by that
+    label's own. Chains so shrink by a factor each round. Ends when no label
+    changes.
+    """
+    linked = _checkpoint(inc.where(F.col("s").isNotNull()).select("s", "v"))
     labels = _checkpoint(inc.select("v").distinct().withColumn("label", F.col("v")))
-    for _ in range(max_iter):
-        per_session = linked.join(labels, "v").groupBy("s").agg(F.min("label").alias("sl"))
-        best = linked.join(per_session, "s").groupBy("v").agg(F.min("sl").alias("nl"))
-        new = labels.join(best, "v", "left").select(
-            "v", F.col("label").alias("_old"), F.least(F.col("label"), F.coalesce("nl", F.col("label"))).alias("label")
-        )
-        new = _checkpoint(new)
-        changed = new.where(F.col("label") != F.col("_old")).count()
+    while True:
+        per_group = linked.join(labels, "v").groupBy("s").agg(F.min("label").alias("found"))
+        found = linked.join(per_group, "s").groupBy("v").agg(F.min("found").alias("found"))
+        nearer = labels.join(found, "v", "left").select("v", "label", F.least("label", F.coalesce("found", "label")).alias("found"))
+        passed_on = nearer.where("found < label").groupBy(F.col("label").alias("v")).agg(F.min("found").alias("passed"))
+        nearer = nearer.join(passed_on, "v", "left").select("v", F.col("label").alias("_old"), F.least("found", F.coalesce("passed", "found")).alias("label"))
+        nearer = _checkpoint(nearer)
+        own = nearer.select(F.col("v").alias("label"), F.col("label").alias("_next"))
+        new = _checkpoint(nearer.join(own, "label").select("v", "_old", F.col("_next").alias("label")))
         labels = new.drop("_old")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("v").alias("artist_id"), F.col("label").alias("component"), "component_size"
-    )
+        if new.where(F.col("label") != F.col("_old")).isEmpty():
+            return labels.withColumnRenamed("label", "component")
+
+
+def connected_components(inc: DataFrame) -> DataFrame:
+    """(artist_id, component, component_size): component is the least reachable node id."""
+    found = incidence_components(inc)
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return found.join(sizes, "component").select(F.col("v").alias("artist_id"), "component", "component_size")
