@@ -149,29 +149,53 @@ def quality_verdicts(
     text has no words and so fails.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    own = _measured(docs, keep, text, groups).checkpoint()
+    judged = _judge(own, _fences(own, len(groups), reach, slack, min_group))
+    return judged.select(*[F.col(f"k{i}").alias(c) for i, c in enumerate(keep)], *MEASURES, "base_failed", "kept")
+
+
+def keep_good(
+    docs: DataFrame, text: str = "text", groups: tuple[str, ...] = ("lang", "source"),
+    reach: float = 5.0, min_group: int = 100, slack: dict[str, float] | None = None,
+) -> DataFrame:
+    """The rows that ``quality_verdicts`` keeps, with all their columns.
+
+    Texts are measured a second time to be judged, which is cheaper than to
+    send them through a join with their verdicts.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    fences = _fences(_measured(docs, [], text, groups), len(groups), reach, slack, min_group)
+    judged = _judge(_measured(docs, docs.columns, text, groups), fences).where("kept")
+    return judged.select(*[F.col(f"k{i}").alias(c) for i, c in enumerate(docs.columns)])
+
+
+def _measured(docs: DataFrame, keep: list[str], text: str, groups: tuple[str, ...]) -> DataFrame:
+    """Columns k0.. (those to keep), g0.. (the groups), the measures and base_failed."""
     named = docs.select(*[F.col(f"`{c}`").alias(f"k{i}") for i, c in enumerate(keep)], *[F.col(f"`{g}`").alias(f"g{i}") for i, g in enumerate(groups)], F.col(f"`{text}`").alias("text"))
-    columns = [f"k{i}" for i in range(len(keep))] + [f"g{i}" for i in range(len(groups))]
-    own = measures(named, columns).toDF(*columns, *MEASURES).checkpoint()
+    columns = named.columns[:-1]
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PCT * F.col("n_words"))
-    own = own.withColumn("base_failed", base)
-    names = [f"g{i}" for i in range(len(groups))]
-    # Checkpointed, because sketches aren't the same in every run: each document must meet the same bounds, also in a task that is run again.
-    fences = learn_fences(own.where(~F.col("base_failed")), names, reach, slack or SLACK, min_group).checkpoint()
+    return measures(named, columns).toDF(*columns, *MEASURES).withColumn("base_failed", base)
+
+
+def _fences(own: DataFrame, groups: int, reach: float, slack: dict[str, float] | None, min_group: int) -> DataFrame:
+    """Checkpointed, because sketches aren't the same in every run: each document must meet the same bounds, also in a task that is run again."""
+    return learn_fences(own.where(~F.col("base_failed")), [f"g{i}" for i in range(groups)], reach, slack or SLACK, min_group).checkpoint()
+
+
+def _judge(own: DataFrame, fences: DataFrame) -> DataFrame:
+    """Add ``kept``, by the fence of the narrowest group that has one."""
+    names = [c for c in fences.columns if c.startswith("g")]
     bounds = [c for c in fences.columns if c.endswith(("_max", "_min"))]
     judged = own
-    for level in range(len(groups) + 1):
-        on = names[: len(groups) - level]
+    for level in range(len(names) + 1):
+        on = names[: len(names) - level]
         here = fences.where(F.col("level") == level).select(*[F.col(g).alias(f"_{g}") for g in on], F.struct(*bounds).alias(f"_fence{level}"))
         match = F.lit(True)
         for g in on:
             match = match & F.col(g).eqNullSafe(F.col(f"_{g}"))
         judged = judged.join(here, match, "left").drop(*[f"_{g}" for g in on])
-    judged = judged.withColumn("_fence", F.coalesce(*[F.col(f"_fence{i}") for i in range(len(groups) + 1)]))
-    odd = F.lit(False)
+    judged = judged.withColumn("_fence", F.coalesce(*[F.col(f"_fence{i}") for i in range(len(names) + 1)]))
+    odd = _ratios()["word_length"] < F.col("_fence.word_length_min")
     for k, ratio in _ratios().items():
         odd = odd | (ratio > F.col(f"_fence.{k}_max"))
-    odd = odd | (_ratios()["word_length"] < F.col("_fence.word_length_min"))
-    return judged.select(
-        *[F.col(f"k{i}").alias(c) for i, c in enumerate(keep)], *MEASURES, "base_failed",
-        (~F.col("base_failed") & ~F.coalesce(odd, F.lit(False))).alias("kept"),
-    )
+    return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(odd, F.lit(False)))
