@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import bpe, decontaminate, language, near_duplicate, private, quality, tokenbin, warc
+from cadence.llm import bpe, decontaminate, language, near_duplicate, private, quality, repeats, tokenbin, warc
 from cadence.session import new_checkpoint_location
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -87,3 +87,9 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to."""
     return near_duplicate.near_duplicate_classes(_table(spark, data_dir, "documents"), ["doc_id"]).drop("row")
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur more than once."""
+    found = repeats.remove_repeats(_table(spark, data_dir, "documents"), ["doc_id"])
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
