@@ -143,7 +143,7 @@ class TokenAutomaton:
 def _encoder(tokenizer_file: str) -> PieceCache:
     """One automaton and cache for each Python worker."""
     automaton = TokenAutomaton(tokenizer_file)
-    return PieceCache(lambda new: [automaton.encode_word(w.encode()) for w in new], automaton.specials)
+    return PieceCache(lambda word: automaton.encode_word(word.encode()), automaton.specials)
 
 
 @cache
@@ -182,7 +182,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str =
         for batch in batches:
             column = batch.column(len(keep))
             for first, last in _groups(np.array([len(x.as_buffer() or b"") if x.is_valid else 0 for x in column]), 4 << 20):
-                values = encoder.encode([t or "" for t in column.slice(first, last - first).to_pylist()])
+                values = [encoder.encode(t or "") for t in column.slice(first, last - first).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*batch.slice(first, last - first).columns[:-1], _id_lists(values)], names=schema.names)
 
     return source.mapInArrow(run, schema).toDF(*keep, ids)

@@ -126,7 +126,7 @@ def detect_languages(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, table = shared.value
         for batch in batches:
-            for part in slices(batch.column(len(keep)), max(1 << 16, SLICE_BYTES * 4 // max(4, len(names)))):
+            for part in slices(batch.column(len(keep)), max(1 << 14, SLICE_BYTES * 4 // max(4, len(names)))):
                 shares = infer(part, table, rounds, penalty, most)
                 found = [[{"lang": names[i], "share": row[i]} for i in np.argsort(-row, kind="stable") if row[i] > 0] for row in shares]
                 kept = [c.slice(part.first, part.rows) for c in batch.columns[: len(keep)]]

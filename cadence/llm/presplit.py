@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Callable
 
-import numpy as np
 import regex
 
 #: The tokenizer's split pattern: contractions, letters, digits, other signs, white space.
@@ -21,61 +21,47 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _WORD_START = re.compile(r" (?=\S)")
 _WIDE_SPACE = re.compile(r" (?:\s|$)")
 
-#: Pieces and words kept by one Python worker: about 250 MB.
-CACHED = 800_000
+#: Pieces and words kept by one Python worker: up to 400 MB.
+CACHED = 1_800_000
 
 
-def pieces(text: str) -> list[str]:
-    """The text cut before every space that is followed by a visible character."""
-    parts = _WORD_START.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
-    out = [" " + p for p in parts]
-    out[0] = parts[0]
-    return out
+class Filled(dict):
+    """A dictionary that works out what it lacks."""
 
+    def __init__(self, compute: Callable[[str], bytes]) -> None:
+        self._compute = compute
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self._compute(key)
+        return value
 
-class PieceCache:
-    """Token ids of texts, of which each new word is encoded once.
 
-    ``encode_words`` gets words that the cache lacks and returns their ids.
-    """
+class PieceCache:
+    """Token ids of texts, as 32-bit integers. ``encode_word`` gives the ids of one word of the tokenizer's pattern."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], specials: dict[str, int], limit: int = CACHED) -> None:
-        self._encode_words = encode_words
+    def __init__(self, encode_word: Callable[[str], list[int]], specials: dict[str, int], limit: int = CACHED) -> None:
         self._limit = limit
-        self._words = regex.compile(PATTERN).findall
+        self._specials = {t: array("i", [i]).tobytes() for t, i in specials.items()}
         self._special = re.compile("(" + "|".join(map(re.escape, sorted(specials, key=len, reverse=True))) + ")") if specials else None
-        self._specials = specials
-        self._clear()
-
-    def _clear(self) -> None:
-        self._pieces = {"": b""} | {t: np.int32(i).tobytes() for t, i in self._specials.items()}
-        self._ids: dict[str, bytes] = {}
-
-    def _cut(self, text: str) -> list[str]:
+        self._split = regex.compile(PATTERN).findall
+        self._words = Filled(lambda word: array("i", encode_word(word)).tobytes())
+        self._later = Filled(lambda piece: self._encode_piece(" " + piece))
+
+    def _encode_piece(self, piece: str) -> bytes:
+        return b"".join([self._words[w] for w in self._split(piece)])
+
+    def _encode_plain(self, text: str) -> bytes:
+        """The text is cut before every space that is followed by a visible character."""
+        first, *rest = _WORD_START.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
+        return self._encode_piece(first) + b"".join(map(self._later.__getitem__, rest))
+
+    def encode(self, text: str) -> bytes:
+        if len(self._later) + len(self._words) > self._limit:
+            self._later.clear()
+            self._words.clear()
         if self._special is None or not any(s in text for s in self._specials):
-            return pieces(text)
-        out = []
-        for i, part in enumerate(self._special.split(text)):
-            out += [part] if i % 2 else pieces(part)
-        return out
-
-    def _learn(self, new: list[str]) -> None:
-        cut = [self._words(p) for p in new]
-        ids = self._ids
-        unknown = list({w for own in cut for w in own if w not in ids})
-        ids.update((w, np.array(i, np.int32).tobytes()) for w, i in zip(unknown, self._encode_words(unknown), strict=True))
-        self._pieces.update((p, ids[own[0]] if len(own) == 1 else b"".join([ids[w] for w in own])) for p, own in zip(new, cut, strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as 32-bit integers."""
-        if len(self._pieces) + len(self._ids) > self._limit:
-            self._clear()
-        cut = [self._cut(t) for t in texts]
-        known = self._pieces
-        new = list({p for own in cut for p in own if p not in known})
-        for i in range(0, len(new), 10_000):
-            self._learn(new[i : i + 10_000])
-        return [b"".join([known[p] for p in own]) for own in cut]
+            return self._encode_plain(text)
+        return b"".join([self._specials[part] if i % 2 else self._encode_plain(part) for i, part in enumerate(self._special.split(text))])
 
 
 def special_tokens(tokenizer_file: str) -> dict[str, int]:

@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,22 +113,25 @@ def _blocks_of(docs: DataFrame) -> DataFrame:
 
 
 def _contexts(docs: DataFrame, edges: DataFrame) -> DataFrame:
-    """The texts of blocks: edges has key and an array ``blocks`` of (anchor, at, count, alone)."""
+    """The texts of blocks: edges has key and an array ``blocks`` of (anchor, at, count, alone, wide). Copies of a text may give some twice."""
     source = docs.join(edges, "key").select("key", "blocks", "text")
-    schema = "anchor long, key binary, at int, alone boolean, context binary"
+    schema = "anchor long, wide boolean, key binary, at int, alone boolean, context binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in batches:
-            for row in range(batch.num_rows):
-                data, found = batch.column(2)[row].as_buffer(), batch.column(1)[row].as_py()
+            for key, found, text in zip(*batch.columns, strict=True):
+                key = key.as_py()
+                if key == last:  # copies follow each other
+                    continue
+                last, data, found = key, text.as_buffer(), found.as_py()
                 yield pa.RecordBatch.from_pydict({
-                    "anchor": pa.array([b["anchor"] for b in found], pa.int64()), "key": pa.array([batch.column(0)[row].as_py()] * len(found), pa.binary()),
-                    "at": pa.array([b["at"] for b in found], pa.int32()), "alone": pa.array([b["alone"] for b in found], pa.bool_()),
+                    "anchor": pa.array([b["anchor"] for b in found], pa.int64()), "wide": pa.array([b["wide"] for b in found], pa.bool_()),
+                    "key": pa.array([key] * len(found), pa.binary()), "at": pa.array([b["at"] for b in found], pa.int32()), "alone": pa.array([b["alone"] for b in found], pa.bool_()),
                     "context": pa.array([data[b["at"] : b["at"] + b["count"] + LENGTH - 1].to_pybytes() for b in found], pa.binary()),
                 })
 
-    # Equal texts in several rows have equal contexts.
-    return source.mapInArrow(run, schema).dropDuplicates(["key", "at"])
+    return source.mapInArrow(run, schema)
 
 
 SPANS = "key binary, start int, end int"
@@ -144,6 +147,7 @@ def _compare(contexts: DataFrame) -> DataFrame:
     """Repeated spans of blocks that stand alone, comparing all texts of an anchor in one task."""
 
     def finish(held: list[tuple]) -> pa.RecordBatch:
+        held = list({(h[1], h[2]): h for h in held}.values())
         found = repeated_starts([h[4] for h in held])
         rows = [r for h, own in zip(held, found, strict=True) if h[3] and own.any() for r in _runs(h[1], h[2], own)]
         return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate((pa.binary(), pa.int32(), pa.int32()))], names=["key", "start", "end"])
@@ -177,7 +181,7 @@ def _rank_in_spark(contexts: DataFrame) -> DataFrame:
                     names=["key", "start", "alone", "name"],
                 )
 
-    starts = contexts.select("key", "at", "alone", "context").mapInArrow(run, "key binary, start int, alone boolean, name long")
+    starts = contexts.dropDuplicates(["key", "at"]).select("key", "at", "alone", "context").mapInArrow(run, "key binary, start int, alone boolean, name long")
     twice = starts.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("name")
     return starts.where("alone").join(twice, "name").select("key", "start", (F.col("start") + LENGTH).alias("end"))
 
@@ -185,9 +189,9 @@ def _rank_in_spark(contexts: DataFrame) -> DataFrame:
 def find_repeats(docs: DataFrame, cell: int = CELL) -> DataFrame:
     """(key, start, end) spans of repeated strings for the texts of (key, text); equal texts must have equal keys, once for each row."""
     ensure_checkpoint_dir(docs.sparkSession)
-    every = _blocks_of(docs)
-    shared = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("name") != F.max("name")).alias("mixed")).where("n > 1").drop("n")
-    found = every.join(shared, "anchor").checkpoint()
+    same = Window.partitionBy("anchor")
+    every = _blocks_of(docs).withColumns({"n": F.count(F.lit(1)).over(same), "mixed": F.min("name").over(same) != F.max("name").over(same)})
+    found = every.where("n > 1").drop("n").checkpoint()
     variants = found.where("mixed").groupBy("anchor", "name").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "at", "count")).alias("one"))
     variants = variants.checkpoint()
     again = variants.where("n > 1").select("anchor", "name")
@@ -195,8 +199,8 @@ def find_repeats(docs: DataFrame, cell: int = CELL) -> DataFrame:
     spans = settled.select("key", F.col("at").alias("start"), (F.col("at") + F.col("count") + LENGTH - 1).alias("end"))
 
     open_anchors = variants.groupBy("anchor").agg(F.min("n").alias("least"), (F.count(F.lit(1)) > cell).alias("wide")).where("least = 1").drop("least")
-    edges = variants.join(open_anchors, "anchor").select("one.key", "wide", F.struct("anchor", "one.at", "one.count", (F.col("n") == 1).alias("alone")).alias("block"))
-    contexts = _contexts(docs, edges.groupBy("key").agg(F.collect_list("block").alias("blocks"))).join(open_anchors, "anchor").checkpoint()
+    edges = variants.join(open_anchors, "anchor").select("one.key", F.struct("anchor", "one.at", "one.count", (F.col("n") == 1).alias("alone"), "wide").alias("block"))
+    contexts = _contexts(docs, edges.groupBy("key").agg(F.collect_list("block").alias("blocks"))).checkpoint()
     return spans.unionByName(_compare(contexts.where("not wide"))).unionByName(_rank_in_spark(contexts.where("wide")))
 
 

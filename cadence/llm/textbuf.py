@@ -4,7 +4,7 @@ Tasks see a batch of documents as one byte buffer with offsets. Words, lines,
 shingles and substrings are handled as positions in that buffer, and a
 substring is named by a 64-bit polynomial hash that depends only on its bytes.
 Batches are cut into slices of about ``SLICE_BYTES`` so that the working
-arrays stay small whatever the batch size; one document is never cut.
+arrays fit a processor's cache; one document is never cut.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 5
 _BASE_INV = pow(_BASE, -1, 1 << 64)

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cadence.llm.bpe import byte_letters
 from cadence.llm.presplit import PieceCache, special_tokens
 
 BLOCK_IDS = 1 << 18
@@ -52,15 +53,12 @@ def unpack(packed: bytes, bits: int, first: int, count: int) -> np.ndarray:
 
 @cache
 def _encoder(tokenizer_file: str) -> PieceCache:
-    import os
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
+    """The tokenizers library's own model, asked once for each distinct word."""
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    return PieceCache(lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)], special_tokens(tokenizer_file))
+    tokenize = Tokenizer.from_file(tokenizer_file).model.tokenize
+    letters = {byte: letter for letter, byte in byte_letters().items()}
+    return PieceCache(lambda word: [t.id for t in tokenize(word.encode().decode("latin-1").translate(letters))], special_tokens(tokenizer_file))
 
 
 def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, vocabulary_size: int, end_id: int = 0, doc_id: str = "doc_id", text: str = "text") -> None:
@@ -92,9 +90,9 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, vocabulary_
             id_type = batch.schema.field(0).type
             for i in range(0, batch.num_rows, 256):
                 some = batch.slice(i, 256)
-                for name, ids in zip(some.column(0).to_pylist(), encoder.encode([t or "" for t in some.column(1).to_pylist()]), strict=True):
+                for name, content in zip(some.column(0).to_pylist(), some.column(1).to_pylist(), strict=True):
                     names.append(name)
-                    values.append(ids + end)
+                    values.append(encoder.encode(content or "") + end)
                     if sum(map(len, values[-1:])) >= 4 * BLOCK_IDS or len(values) % 64 == 0 and sum(map(len, values)) >= 4 * BLOCK_IDS:
                         yield block()
                         before += sum(map(len, values)) // 4
