@@ -48,14 +48,15 @@ def daily_active_users(log: DataFrame) -> DataFrame:
 
 def weekly_active_users(log: DataFrame) -> DataFrame:
     week = timefmt.week_monday(timefmt.utc_day("ts")).alias("week_start")
-    per_user = log.where(known()).groupBy(week, "userId").agg(
+    per_user = log.groupBy(week, known_user_id().alias("userId")).agg(
         F.max(F.col("level") == F.lit("paid")).alias("_paid"),
         F.min(F.coalesce(F.col("level") == F.lit("free"), F.lit(False))).alias("_all_free"),
     )
+    user = F.col("userId").isNotNull()
     return per_user.groupBy("week_start").agg(
-        F.count(F.lit(1)).alias("active_users"),
-        F.count_if(F.coalesce(F.col("_paid"), F.lit(False))).alias("paid_users"),
-        F.count_if(F.col("_all_free")).alias("free_only_users"),
+        F.count("userId").alias("active_users"),
+        F.count_if(user & F.coalesce(F.col("_paid"), F.lit(False))).alias("paid_users"),
+        F.count_if(user & F.col("_all_free")).alias("free_only_users"),
     )
 
 

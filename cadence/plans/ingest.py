@@ -120,8 +120,7 @@ def load_staging_songs(
 
 
 def _store_errors(errors: DataFrame, database: str) -> None:
-    tables.create_database(errors.sparkSession, database)
-    errors.write.mode("overwrite").saveAsTable(tables.qualified(database, ERRORS_TABLE))
+    tables.replace_rows(errors, database, ERRORS_TABLE)
 
 
 def load_errors_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,10 +152,7 @@ def quarantine_bad_log_records(
     fields = [jr.Field(f.name, f.dataType, "") for f in schemas.STAGING_EVENTS.schema.fields]
     tables.append_table(jr.good_rows(parsed, fields), schemas.STAGING_EVENTS, database)
     split = quarantine_split(parsed)
-    tables.create_database(spark, database)
-    split.where(F.col("status") == "quarantined").write.mode("append").saveAsTable(
-        tables.qualified(database, QUARANTINE_TABLE)
-    )
+    tables.append_rows(split.where(F.col("status") == "quarantined"), database, QUARANTINE_TABLE)
     return split
 
 
@@ -322,12 +318,7 @@ def upsert_song_catalog(spark: SparkSession, data_dir: str, database: str = tabl
     docs = landed.incoming_song_docs(spark, data_dir)
     merged = merge_song_catalog(landed.song_catalog(spark, data_dir), incoming_songs_landed(docs))
     out = merged.select("song_id", *[f.name for f in schemas.LANDED_SONGS.fields if f.name != "song_id"])
-    tables.create_database(spark, database)
-    target, side = tables.qualified(database, "song_catalog"), tables.qualified(database, "song_catalog__next")
-    out.write.mode("overwrite").saveAsTable(side)
-    spark.sql(f"DROP TABLE IF EXISTS {target}")
-    spark.sql(f"ALTER TABLE {side} RENAME TO {target}")
-    spark.catalog.refreshTable(f"{database}.song_catalog")
+    tables.replace_rows(out, database, "song_catalog")
     _store_errors(jr.error_rows(_checkpointed(parse_song_docs(docs)), "staging_songs"), database)
     return tables.read_table(spark, database, "song_catalog")
 
@@ -366,7 +357,7 @@ class ArrivalsLedger:
     def commit(self, checkpoint: int) -> None:
         tables.create_database(self.spark, self.database)
         row = self.spark.createDataFrame([(int(checkpoint),)], "checkpoint bigint")
-        row.write.mode("append").saveAsTable(tables.qualified(self.database, self.name))
+        tables.append_rows(row, self.database, self.name)
 
 
 def run_etl(
@@ -487,7 +478,8 @@ def incremental_log_load(
     """
     tables.create_database(spark, database)
     log_name, ledger_name = tables.qualified(database, target), tables.qualified(database, ledger)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {ledger_name} (file_path string) USING parquet")
+    if not spark.catalog.tableExists(f"{database}.{ledger}"):
+        tables.replace_rows(spark.createDataFrame([], "file_path string"), database, ledger)
     done = spark.table(ledger_name)
     fresh = lines.join(done, "file_path", "left_anti")
     records = landed_typed_events(fresh, paths)
@@ -497,7 +489,7 @@ def incremental_log_load(
     lo, hi = distinct.agg(F.min("ts"), F.max("ts")).first()
     stored = spark.table(log_name)
     if lo is not None:
-        stored = stored.where(F.col("ts").between(lo, hi))
+        stored = stored.where(F.col("ts").between(lo, hi) | F.col("ts").isNull())
     stored = stored.select(*cols).distinct()
     cond = [distinct[c].eqNullSafe(stored[c]) for c in cols]
     new_rows = _checkpointed(distinct.join(stored, cond, "left_anti"))

@@ -49,12 +49,13 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEEKLY_ACTIVE_USERS_SQL = f"""
 WITH u AS (
-    SELECT CAST(date_trunc('week', {_DAY}) AS DATE) AS week_start, userId,
+    SELECT CAST(date_trunc('week', {_DAY}) AS DATE) AS week_start, CASE WHEN {_KNOWN} THEN userId END AS user_id,
         bool_or(level = 'paid') AS paid, bool_and(coalesce(level = 'free', false)) AS all_free
-    FROM listen_log WHERE {_KNOWN} GROUP BY 1, 2
+    FROM listen_log GROUP BY 1, 2
 )
-SELECT week_start, count(*) AS active_users, count(*) FILTER (WHERE coalesce(paid, false)) AS paid_users,
-    count(*) FILTER (WHERE all_free) AS free_only_users
+SELECT week_start, count(user_id) AS active_users,
+    count(*) FILTER (WHERE user_id IS NOT NULL AND coalesce(paid, false)) AS paid_users,
+    count(*) FILTER (WHERE user_id IS NOT NULL AND all_free) AS free_only_users
 FROM u GROUP BY 1
 """
 

@@ -5,12 +5,16 @@ Tables live in one Spark database. Fact and time tables are bucketed on
 every star table is sorted by its key inside its files, so Parquet min/max
 statistics let range filters skip row groups.
 
-A replacement writes the new version under a side name and swaps it in only
-after the write committed, so a failed build leaves the previous contents.
+Every table, and every new version of one, has a folder of its own. A
+replacement is written whole and then the table is pointed to its folder, so
+a build that stops anywhere leaves the previous or the new contents, and
+folders left by earlier sessions are never in the way. Replaced folders stay
+for readers that still use them; storage rules may expire them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +23,7 @@ from pyspark.sql import functions as F
 from cadence import schemas
 from cadence.operators.checks import enforce_not_null
 from cadence.schemas import TableSpec
+from cadence.session import warehouse_dir
 
 DEFAULT_DATABASE = "cadence_star"
 
@@ -35,12 +40,17 @@ def create_database(spark: SparkSession, db: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
 
 
-def table_ddl(spec: TableSpec, db: str, buckets: int, name: str | None = None) -> str:
+def new_location(spark: SparkSession, db: str, name: str) -> str:
+    """A folder that no table has used, in the warehouse."""
+    return f"{warehouse_dir(spark).rstrip('/')}/{db}.db/{name}-{uuid.uuid4().hex}"
+
+
+def table_ddl(spec: TableSpec, db: str, buckets: int, location: str, name: str | None = None) -> str:
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
     ddl = f"CREATE TABLE IF NOT EXISTS {qualified(db, name or spec.name)} ({cols}) USING parquet"
     if spec.distribute_by:
         ddl += f" CLUSTERED BY (`{spec.distribute_by}`) SORTED BY (`{spec.sort_by}`) INTO {buckets} BUCKETS"
-    return ddl
+    return f"{ddl} LOCATION '{location}'"
 
 
 def create_tables(
@@ -50,7 +60,7 @@ def create_tables(
     create_database(spark, db)
     n = buckets or default_buckets(spark)
     for spec in specs:
-        spark.sql(table_ddl(spec, db, n))
+        spark.sql(table_ddl(spec, db, n, new_location(spark, db, spec.name)))
 
 
 def drop_tables(spark: SparkSession, db: str, specs: Iterable[TableSpec] = schemas.ALL_TABLES) -> None:
@@ -111,13 +121,40 @@ def replace_table(df: DataFrame, spec: TableSpec, db: str, buckets: int | None =
     spark = df.sparkSession
     n = buckets or default_buckets(spark)
     create_database(spark, db)
-    side = f"{spec.name}__next"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(db, side)}")
-    spark.sql(table_ddl(spec, db, n, name=side))
-    prepared(df, spec, n).write.insertInto(qualified(db, side))
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(db, spec.name)}")
-    spark.sql(f"ALTER TABLE {qualified(db, side)} RENAME TO {qualified(db, spec.name)}")
-    spark.catalog.refreshTable(f"{db}.{spec.name}")
+    location = new_location(spark, db, spec.name)
+    side = f"{spec.name}__{uuid.uuid4().hex}"
+    spark.sql(table_ddl(spec, db, n, location, name=side))
+    try:
+        prepared(df, spec, n).write.insertInto(qualified(db, side))
+    finally:
+        spark.sql(f"DROP TABLE {qualified(db, side)}")  # its folder stays
+    if existing_buckets(spark, db, spec) not in (None, n):
+        spark.sql(f"DROP TABLE {qualified(db, spec.name)}")
+    spark.sql(table_ddl(spec, db, n, location))
+    point_table(spark, db, spec.name, location)
+
+
+def point_table(spark: SparkSession, db: str, name: str, location: str) -> None:
+    spark.sql(f"ALTER TABLE {qualified(db, name)} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(f"{db}.{name}")
+
+
+def replace_rows(df: DataFrame, db: str, name: str) -> None:
+    """Replace the contents of a table without a declared layout; it is created with the columns of ``df``."""
+    spark = df.sparkSession
+    create_database(spark, db)
+    location = new_location(spark, db, name)
+    df.write.parquet(location)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(db, name)} USING parquet LOCATION '{location}'")
+    point_table(spark, db, name, location)
+
+
+def append_rows(df: DataFrame, db: str, name: str) -> None:
+    """Append to a table without a declared layout; it is created if absent."""
+    if df.sparkSession.catalog.tableExists(f"{db}.{name}"):
+        df.write.mode("append").saveAsTable(qualified(db, name))
+    else:
+        replace_rows(df, db, name)
 
 
 def existing_buckets(spark: SparkSession, db: str, spec: TableSpec) -> int | None:
