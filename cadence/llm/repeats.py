@@ -44,14 +44,14 @@ FIRST = 25
 CELL = 20_000
 
 
-def blocks(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(document, first start, number of starts, anchor hash, text hash) of each block of the slice."""
+def blocks(part: Slice) -> tuple[np.ndarray, ...]:
+    """(document, first start, number of starts, starts that it stands for, anchor hash, text hash) of each block of the slice."""
     hashes = ByteHash(part.data)
     grams = hashes.windows(GRAM)
     n = grams.size - WINDOW + 1
     none = np.zeros(0, np.int64)
     if n <= 0:
-        return none, none, none, none, none
+        return none, none, none, none, none, none
     # The low bits hold the position, so that a minimum tells its place and of equal ones the leftmost wins.
     bits = np.uint64(max(1, int(grams.size).bit_length()))
     placed = (grams >> bits << bits) | np.arange(grams.size, dtype=np.uint64)
@@ -64,13 +64,20 @@ def blocks(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray,
     valid = np.arange(n) + LENGTH <= part.offsets[doc + 1]
     start, doc, anchor = np.flatnonzero(valid), doc[valid], anchor[valid]
     if not start.size:
-        return none, none, none, none, none
+        return none, none, none, none, none, none
     new = np.ones(start.size, bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, start.size))
-    begin = start[first]
-    return doc[first], begin - part.offsets[doc[first]], count, grams[anchor[first]].view(np.int64), hashes.spans(begin, begin + count + LENGTH - 1).view(np.int64)
+    begin, doc, gram = start[first], doc[first], grams[anchor[first]]
+    name = hashes.spans(begin, begin + count + LENGTH - 1)
+    # Text that repeats itself at once gives equal blocks in a row: the second stands for the rest.
+    same = np.zeros(first.size, bool)
+    same[1:] = (gram[1:] == gram[:-1]) & (name[1:] == name[:-1]) & (doc[1:] == doc[:-1])
+    stay = ~same
+    stay[1:] |= ~same[:-1]
+    stay = np.flatnonzero(stay)
+    return doc[stay], begin[stay] - part.offsets[doc[stay]], count[stay], np.add.reduceat(count, stay), gram[stay].view(np.int64), name[stay].view(np.int64)
 
 
 def repeated_starts(texts: list[bytes]) -> list[np.ndarray]:
@@ -103,13 +110,13 @@ def _blocks_of(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
-                doc, at, count, anchor, name = blocks(part)
+                doc, at, count, reach, anchor, name = blocks(part)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor, pa.int64()), pa.array(name, pa.int64()), batch.column(0).take(pa.array(doc + part.first)), pa.array(at.astype(np.int32)), pa.array(count.astype(np.int32))],
-                    names=["anchor", "name", "key", "at", "count"],
+                    [pa.array(anchor, pa.int64()), pa.array(name, pa.int64()), batch.column(0).take(pa.array(doc + part.first)), pa.array(at.astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(reach.astype(np.int32))],
+                    names=["anchor", "name", "key", "at", "count", "reach"],
                 )
 
-    return docs.select("key", "text").mapInArrow(run, "anchor long, name long, key binary, at int, count int")
+    return docs.select("key", "text").mapInArrow(run, "anchor long, name long, key binary, at int, count int, reach int")
 
 
 def _contexts(docs: DataFrame, edges: DataFrame) -> DataFrame:
@@ -195,8 +202,8 @@ def find_repeats(docs: DataFrame, cell: int = CELL) -> DataFrame:
     variants = found.where("mixed").groupBy("anchor", "name").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "at", "count")).alias("one"))
     variants = variants.checkpoint()
     again = variants.where("n > 1").select("anchor", "name")
-    settled = found.where("not mixed").select("key", "at", "count").unionByName(found.where("mixed").join(again, ["anchor", "name"], "left_semi").select("key", "at", "count"))
-    spans = settled.select("key", F.col("at").alias("start"), (F.col("at") + F.col("count") + LENGTH - 1).alias("end"))
+    settled = found.where("not mixed").select("key", "at", "reach").unionByName(found.where("mixed").join(again, ["anchor", "name"], "left_semi").select("key", "at", "reach"))
+    spans = settled.select("key", F.col("at").alias("start"), (F.col("at") + F.col("reach") + LENGTH - 1).alias("end"))
 
     open_anchors = variants.groupBy("anchor").agg(F.min("n").alias("least"), (F.count(F.lit(1)) > cell).alias("wide")).where("least = 1").drop("least")
     edges = variants.join(open_anchors, "anchor").select("one.key", F.struct("anchor", "one.at", "one.count", (F.col("n") == 1).alias("alone"), "wide").alias("block"))
