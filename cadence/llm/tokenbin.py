@@ -30,6 +30,8 @@ STEP = 1 << 16
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Store each id in ``bits`` bits, highest first, one after the other."""
+    if bits in (8, 16, 32):
+        return ids.astype(f">u{bits // 8}").tobytes()
     out = []
     for i in range(0, ids.size, STEP):
         raw = ids[i : i + STEP].astype(">u4").view(np.uint8).reshape(-1, 4)
@@ -39,6 +41,8 @@ def pack(ids: np.ndarray, bits: int) -> bytes:
 
 def unpack(packed: bytes, bits: int, first: int, count: int) -> np.ndarray:
     """Ids [first, first + count) of a packed value, reading only their bytes."""
+    if bits in (8, 16, 32):
+        return np.frombuffer(packed, f">u{bits // 8}", count, first * bits // 8).astype(np.uint32)
     out = np.empty(count, np.uint32)
     data = np.frombuffer(packed, np.uint8)
     for i in range(0, count, STEP):
