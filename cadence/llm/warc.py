@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadence.session import ensure_checkpoint_dir
+from cadence.session import ensure_checkpoint_dir, new_checkpoint_location
 
 VERSION = "WARC/1.0\r\n"
 RECORD_END = "\r\n\r\n"
@@ -46,6 +46,10 @@ def write_pages(pages: DataFrame, path: str, page_id: str = "page_id", url: str
     rows = pages.select(F.col(f"`{page_id}`").alias("id"), F.col(f"`{url}`").alias("url"), F.coalesce(F.col(f"`{html}`"), F.lit("")).alias("html"))
     rows = rows.withColumn("digest", F.sha1(F.col("html").cast("binary"))).withColumn("size", F.octet_length("html"))
     equal = rows.where(F.col("size") >= revisit_bytes).groupBy("digest").agg(F.max("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    # Stored first, so that Spark knows its size and needn't move the pages if it is small.
+    stored = new_checkpoint_location(pages.sparkSession, "equal_pages")
+    equal.write.parquet(stored)
+    equal = pages.sparkSession.read.parquet(stored)
     rows = rows.join(equal, "digest", "left")
     revisit = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
     field = lambda name, value: F.coalesce(F.concat(F.lit(name + ": "), value, F.lit("\r\n")), F.lit(""))
