@@ -30,6 +30,9 @@ from cadence.llm.presplit import PieceCache, special_tokens
 
 NEVER = 1 << 30
 
+#: Arcs of the automaton remembered by one Python worker: up to 200 MB.
+ARCS_KEPT = 1_500_000
+
 
 def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in a byte-level vocabulary: visible Latin-1 characters for themselves, the rest from U+0100 on."""
@@ -38,22 +41,29 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def token_labels(tokenizer_file: str) -> list[bytes]:
+    """The bytes that each token id stands for."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        vocabulary = json.load(f)["model"]["vocab"]
+    letters, specials = byte_letters(), special_tokens(tokenizer_file)
+    labels = [b""] * (1 + max([*vocabulary.values(), *specials.values()]))
+    for token, i in vocabulary.items():
+        if token not in specials:
+            labels[i] = bytes(letters[c] for c in token)
+    for token, i in specials.items():
+        labels[i] = token.encode()
+    return labels
+
+
 class TokenAutomaton:
     """Compiled merges of a byte-level BPE tokenizer file."""
 
     def __init__(self, tokenizer_file: str) -> None:
         with open(tokenizer_file, encoding="utf-8") as f:
             model = json.load(f)["model"]
-        letters = byte_letters()
-        spelled = lambda t: bytes(letters[c] for c in t)
         vocabulary = model["vocab"]
         self.specials = special_tokens(tokenizer_file)
-        self.labels: list[bytes] = [b""] * (1 + max([*vocabulary.values(), *self.specials.values()]))
-        for token, i in vocabulary.items():
-            if token not in self.specials:
-                self.labels[i] = spelled(token)
-        for token, i in self.specials.items():
-            self.labels[i] = token.encode()
+        self.labels = token_labels(tokenizer_file)
         self._gadgets: dict[tuple[int, int], int] = {}
         # The tokens at a token's right and left edge, each with the rank of the merge that uses it up; the token itself is never used up.
         self._right = {i: [(i, NEVER)] for t, i in vocabulary.items() if len(t) == 1}
@@ -95,6 +105,8 @@ class TokenAutomaton:
         key = before << 20 | after
         known = self._arcs.get(key)
         if known is None:
+            if len(self._arcs) >= ARCS_KEPT:
+                self._arcs.clear()
             known = self._arcs[key] = not self._cut(before, after)
         return known
 
@@ -148,7 +160,8 @@ def _encoder(tokenizer_file: str) -> PieceCache:
 
 @cache
 def _labels(tokenizer_file: str) -> list[bytes]:
-    return TokenAutomaton(tokenizer_file).labels
+    """One table for each Python worker; decoding needs no automaton."""
+    return token_labels(tokenizer_file)
 
 
 def _groups(lengths: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
