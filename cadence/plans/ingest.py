@@ -49,8 +49,7 @@ def parse_event_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
 def parse_song_docs(docs: DataFrame) -> DataFrame:
     """Parsed song records of raw song documents; a broken document is one malformed record."""
     records = jr.records_from_documents(docs)
-    whole = F.col("file_ok") & jr.is_whole_object(F.col("text"), F.col("_v"))
-    return jr.parse_records(records, song_fields(), whole=whole).drop("file_ok")
+    return jr.parse_records(records, song_fields(), whole=F.col("file_ok")).drop("file_ok")
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -236,13 +235,7 @@ def landed_typed_events(lines: DataFrame, paths: list[str]) -> DataFrame:
     landed_fields = jr.fields_by_paths(_landed_struct(), paths)
     parsed = _checkpointed(parse_event_lines(lines, paths))
     good = parsed.where(F.size("errors") == 0).select("file_path", "line_no", "text")
-    v = F.try_parse_json(F.col("text"))
-    cols = []
-    for f in landed_fields:
-        raw = F.try_variant_get(v, f.path, "string")
-        value = raw if isinstance(f.dtype, T.StringType) else raw.try_cast(f.dtype)
-        cols.append(value.alias(f.name))
-    return good.select("file_path", "line_no", *cols)
+    return jr.parse_records(good, landed_fields).select("file_path", "line_no", *[f.name for f in landed_fields])
 
 
 def _landed_struct() -> T.StructType:
@@ -284,11 +277,11 @@ def merge_song_catalog(catalog: DataFrame, incoming: DataFrame) -> DataFrame:
     """
     cols = [f.name for f in schemas.LANDED_SONGS.fields]
     base = catalog.select(
-        *cols, F.lit(0).alias("_src"), F.col("source_file").alias("_file"), F.lit(0).cast("bigint").alias("_line")
+        *cols, F.lit(0).alias("_src"), F.col("source_file").alias("_file"), F.lit(0).cast("bigint").alias("_record")
     )
-    new = incoming.select(*cols, F.lit(1).alias("_src"), F.col("source_file").alias("_file"), F.col("_line"))
+    new = incoming.select(*cols, F.lit(1).alias("_src"), F.col("source_file").alias("_file"), F.col("_record"))
     both = base.unionByName(new)
-    rank = F.struct("_src", "_file", "_line", *[F.col(c) for c in cols])
+    rank = F.struct("_src", "_file", "_record", *[F.col(c) for c in cols])
     best = both.groupBy("song_id").agg(F.max(rank).alias("_b"))
     return best.select(
         "song_id", *[F.col(f"_b.{c}").alias(c) for c in cols if c != "song_id"]
@@ -296,17 +289,13 @@ def merge_song_catalog(catalog: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def incoming_songs_landed(docs: DataFrame) -> DataFrame:
-    """Good incoming song records in the landed catalog's types, with source file and line."""
+    """Good incoming song records in the landed catalog's types, with source file and place in it."""
     parsed = _checkpointed(parse_song_docs(docs))
-    good = parsed.where(F.size("errors") == 0).select("file_path", "line_no", "text")
-    v = F.try_parse_json(F.col("text"))
-    cols = []
-    for f in schemas.LANDED_SONGS.fields:
-        if f.name == "source_file":
-            continue
-        raw = F.try_variant_get(v, "$['" + f.name + "']", "string")
-        cols.append((raw if isinstance(f.dataType, T.StringType) else raw.try_cast(f.dataType)).alias(f.name))
-    return good.select(*cols, F.col("file_path").alias("source_file"), F.col("line_no").alias("_line"))
+    good = parsed.where(F.size("errors") == 0).select("file_path", "record_no", "text")
+    fields = jr.fields_by_name(T.StructType([f for f in schemas.LANDED_SONGS.fields if f.name != "source_file"]))
+    return jr.parse_records(good, fields).select(
+        *[f.name for f in fields], F.col("file_path").alias("source_file"), F.col("record_no").cast("bigint").alias("_record")
+    )
 
 
 def upsert_song_catalog(spark: SparkSession, data_dir: str, database: str = tables.DEFAULT_DATABASE) -> DataFrame:

@@ -137,6 +137,60 @@ def test_song_document_with_two_objects_and_a_truncated_one(spark):
     ]
 
 
+def test_records_must_be_exactly_one_object(spark):
+    """Made-up deliberately broken records, each on a line of its own."""
+    bad = ['{"song": "x"}] junk', '{"song": "x"}}', '{"song": "x"},{"song": "y"}', '{"song": "x", "song": "y"}',
+           '{"song": "x"} junk', '["x"]', '"x"', '{"song": "x"},', '{"song": "x"}, "y"']
+    good = ['{"song": "a}{b"}', '  {"song": "]"} ', '{}', '{"song": "\\"}{"}']
+    parsed = ingest.parse_event_lines(lines_df(spark, {"log/x.json": bad + good}), PATHS).collect()
+    assert {r.text for r in parsed if r.whole} == set(good)
+    assert {r.song for r in parsed if r.whole} == {"a}{b", "]", None, '"}{'}
+
+
+def test_numbers_keep_their_text_in_string_columns_and_in_errors(spark):
+    files = {"log/n.json": ['{"song": 1.50, "artist": 1e3, "ts": 1541121934796}', '{"sessionId": 7.50}', '{"sessionId": "x\\"y"}']}
+    parsed = ingest.parse_event_lines(lines_df(spark, files), PATHS)
+    row = parsed.where("line_no = 1").first()
+    assert (row.song, row.artist, row.ts) == ("1.50", "1e3", 1541121934796)
+    errors = {r.line_number: r.raw_field_value for r in jr.error_rows(parsed, "staging_events").collect()}
+    assert errors == {2: "7.50", 3: '"x\\"y"'}
+
+
+def test_song_documents_are_cut_outside_strings_only(spark):
+    docs = {
+        "song/brace.json": json.dumps({"song_id": "B1", "title": 'a}{b \\"} {'}, indent=1) + "\n",
+        "song/line.json": '{"song_id": "L1", "year": "x"}\n\n {"song_id": "L2",\n "year": "y"}{"song_id": "L3"}\n',
+        "song/junk.json": '{"song_id": "J1"} junk {"song_id": "J2"}',
+        "song/mark.json": '{"song_id": "M1"}\x1e{"song_id": "M2"}',
+        "song/empty.json": "",
+    }
+    parsed = ingest.parse_song_docs(docs_df(spark, docs))
+    rows = sorted((r.song_id, r.line_no) for r in parsed.where("whole").collect())
+    assert rows == [("B1", 1), ("L1", 1), ("L2", 3), ("L3", 4)]
+    errors = {(r.filename, r.line_number): r.raw_line for r in jr.error_rows(parsed, "staging_songs").collect()}
+    assert errors == {
+        ("song/line.json", 1): '{"song_id": "L1", "year": "x"}',
+        ("song/line.json", 3): '{"song_id": "L2",\n "year": "y"}',
+        ("song/junk.json", 1): docs["song/junk.json"],
+        ("song/mark.json", 1): docs["song/mark.json"],
+        ("song/empty.json", 1): "",
+    }
+
+
+def test_a_document_of_many_records_with_long_texts_is_split(spark):
+    """Long strings full of escapes and braces must not exhaust the stack of the pattern matcher."""
+    text = "".join(json.dumps({"song_id": f"S{i}", "title": '"}{' * 20, "note": '"}{\\' * 20_000 if i == 5 else ""}) for i in range(300))
+    parsed = ingest.parse_song_docs(docs_df(spark, {"song/many.json": text}))
+    assert parsed.where("size(errors) = 0").select("song_id").distinct().count() == 300
+
+
+def test_the_last_record_on_a_line_wins_in_the_catalog(spark):
+    docs = docs_df(spark, {"song/a.json": '{"song_id": "S", "title": "z"}{"song_id": "S", "title": "a"}'})
+    catalog = spark.createDataFrame([], schemas.LANDED_SONGS)
+    merged = ingest.merge_song_catalog(catalog, ingest.incoming_songs_landed(docs))
+    assert [(r.song_id, r.title) for r in merged.collect()] == [("S", "a")]
+
+
 def test_path_count_must_match_columns():
     with pytest.raises(ValueError):
         ingest.event_fields(PATHS[:17])
