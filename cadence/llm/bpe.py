@@ -33,6 +33,9 @@ NEVER = 1 << 30
 #: Arcs of the automaton remembered by one Python worker: up to 200 MB.
 ARCS_KEPT = 1_500_000
 
+#: Pieces and words kept by one Python worker, which holds the automaton besides: up to 230 MB.
+WORDS_KEPT = 1_000_000
+
 
 def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in a byte-level vocabulary: visible Latin-1 characters for themselves, the rest from U+0100 on."""
@@ -155,7 +158,7 @@ class TokenAutomaton:
 def _encoder(tokenizer_file: str) -> PieceCache:
     """One automaton and cache for each Python worker."""
     automaton = TokenAutomaton(tokenizer_file)
-    return PieceCache(lambda word: automaton.encode_word(word.encode()), automaton.specials)
+    return PieceCache(lambda word: automaton.encode_word(word.encode()), automaton.specials, WORDS_KEPT)
 
 
 @cache
