@@ -379,9 +379,9 @@ def run_etl_from_files(
     paths: list[str],
     database: str = "cadence_etl",
     max_errors: int = 0,
-    raise_on_failure: bool = False,
+    raise_on_failure: bool = True,
 ) -> DataFrame:
-    """The whole job over raw JSON files in storage (nested folders included)."""
+    """The whole job over raw JSON files in storage (nested folders included); raises if a step fails."""
     from cadence.sources import raw_files
 
     return run_etl_on(
@@ -402,7 +402,7 @@ def run_etl_on(
     paths: list[str],
     database: str,
     max_errors: int = 0,
-    raise_on_failure: bool = False,
+    raise_on_failure: bool = True,
 ) -> DataFrame:
     """Load raw event and song records into staging, then fill the five star tables; stop at the first failure.
 

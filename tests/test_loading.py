@@ -301,6 +301,16 @@ def test_etl_from_nested_files_then_reset(spark, scratch_dir):
     assert all(spark.table(f"files_db.{t}").count() == 0 for t in want)
 
 
+def test_a_failed_load_from_files_raises(spark, scratch_dir):
+    from cadence.plans.star import StepFailed
+
+    root = f"{scratch_dir}/broken"
+    _write(f"{root}/log/a.json", '{"page": \n')  # made-up broken record
+    _write(f"{root}/song/a.json", json.dumps(SONGS[0]))
+    with pytest.raises(StepFailed, match="load_events"):
+        ingest.run_etl_from_files(spark, f"{root}/log", f"{root}/song", PATHS, database="broken_db")
+
+
 def test_log_files_split_across_tasks_keep_exact_line_numbers(spark, scratch_dir):
     from cadence.sources import raw_files
 
