@@ -161,12 +161,6 @@ def _encoder(tokenizer_file: str) -> PieceCache:
     return PieceCache(lambda word: automaton.encode_word(word.encode()), automaton.specials, WORDS_KEPT)
 
 
-@cache
-def _labels(tokenizer_file: str) -> list[bytes]:
-    """One table for each Python worker; decoding needs no automaton."""
-    return token_labels(tokenizer_file)
-
-
 def _groups(lengths: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Stretches of rows whose lengths sum to about ``limit``."""
     first, ends = 0, np.cumsum(lengths)
@@ -205,17 +199,13 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str =
 
 
 def decode(tokens: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "text") -> DataFrame:
-    """Add the column ``text``: the labels of the ids one after the other, as UTF-8; malformed bytes become U+FFFD."""
-    keep = tokens.columns
-    source = tokens.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(keep)], F.col(f"`{ids}`").alias("ids"))
-    schema = T.StructType(source.schema.fields[:-1] + [T.StructField("text", T.StringType())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        label = _labels(tokenizer_file).__getitem__
-        for batch in batches:
-            column = batch.column(len(keep))
-            for first, last in _groups(np.diff(column.offsets.to_numpy()), 1 << 20):
-                texts = [b"".join(map(label, x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else ())).decode("utf-8", "replace") for x in column.slice(first, last - first)]
-                yield pa.RecordBatch.from_arrays([*batch.slice(first, last - first).columns[:-1], pa.array(texts, pa.string())], names=schema.names)
+    """Add the column ``text``: the labels of the ids one after the other, as UTF-8; malformed bytes become U+FFFD.
 
-    return source.mapInArrow(run, schema).toDF(*keep, text)
+    Null or no ids give an empty text. The labels are a constant array that
+    Spark looks the ids up in, so decoding needs no Python workers.
+    """
+    # A label is written as the Latin-1 characters of its bytes; the first character beyond those separates labels.
+    labels = F.split(F.lit("\u0100".join(label.decode("latin-1") for label in token_labels(tokenizer_file))), "\u0100", -1)
+    known = F.coalesce(F.col(f"`{ids}`"), F.array().cast("array<int>"))
+    letters = F.array_join(F.transform(known, lambda i: F.element_at(labels, i + 1)), "")
+    return tokens.select("*", F.make_valid_utf8(F.encode(letters, "ISO-8859-1").cast("string")).alias(text))
