@@ -167,15 +167,15 @@ def level_changes(log: DataFrame, chunk_ms: int = 86_400_000) -> DataFrame:
     )
 
 
-def user_level_history(log: DataFrame, chunk_ms: int = 86_400_000) -> DataFrame:
+def user_level_history(log: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
     """Slowly changing users: one row per period of unchanged level."""
-    rows = _level_rows(log).withColumn("_chunk", F.floor(F.col("ts") / F.lit(chunk_ms)))
+    moments = _level_rows(log).groupBy("userId", "ts", "level").agg(*[F.max(c).alias(c) for c in ("firstName", "lastName", "gender")])
+    rows = moments.withColumn("_chunk", F.floor(F.col("ts") / F.lit(chunk_ms)))
     prev = sequences.previous_row(rows, ["userId"], ["ts", "level"], ["level"], "_chunk", "_p")
     starts = prev.withColumn(
         "_start", F.when(F.col("_p").isNull() | (F.col("_p.level") != F.col("level")), 1).otherwise(0)
     )
-    order = [F.col("ts"), F.col("level"), F.col("_start").desc()]
-    numbered = sequences.running_sum(starts, ["userId"], order, "_start", "_chunk", "_period")
+    numbered = sequences.running_sum(starts, ["userId"], ["ts", "level"], "_start", "_chunk", "_period")
     ordkey = F.struct("ts", "level")
 
     def last_filled(c: str):

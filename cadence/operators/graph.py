@@ -14,8 +14,9 @@ iterate over the (session, artist) incidence rows, which grow linearly:
 
 Each iteration is a few aggregates and joins; state is checkpointed to the
 shared checkpoint folder every iteration to cut lineage. The neighbour count
-is the size of the union of a node's sessions, estimated with mergeable
-HyperLogLog sketches (exact for small degrees) rather than by listing pairs.
+is the size of the union of a node's sessions: nodes are numbered, and the
+numbers of a session's nodes are kept as bitmaps, which merge without listing
+pairs.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    inc: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 200, lg_k: int = 12
+    inc: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 200
 ) -> DataFrame:
     """(artist_id, rank, degree, rank_pos) for every node of the incidence."""
     inc = _checkpoint(inc)
@@ -79,10 +80,7 @@ def pagerank(
             break
     else:
         raise RuntimeError(f"ranks still change by {delta} after {max_iter} rounds")
-    sketches = linked.groupBy("s").agg(F.hll_sketch_agg("v", lg_k).alias("_sk"))
-    union = linked.join(sketches, "s").groupBy("v").agg(F.hll_union_agg("_sk").alias("_u"))
-    degree = union.select("v", (F.hll_sketch_estimate("_u") - F.lit(1)).alias("degree"))
-    ranked = ranks.join(degree, "v", "left").select(
+    ranked = ranks.join(neighbour_counts(linked), "v", "left").select(
         F.col("v").alias("artist_id"),
         F.col("r").alias("rank"),
         F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"),
@@ -90,6 +88,15 @@ def pagerank(
     return with_rank_position(ranked)
 
 
+def neighbour_counts(linked: DataFrame) -> DataFrame:
+    """(v, degree): how many other nodes share a group ``s`` with each node of (s, v) rows, exactly."""
+    numbered = with_identity(linked.select("v").distinct(), "_id", ["v"])
+    members = linked.join(numbered, "v").select("s", F.bitmap_bucket_number("_id").alias("_bucket"), F.bitmap_bit_position("_id").alias("_bit"))
+    bitmaps = members.groupBy("s", "_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    merged = linked.join(bitmaps, "s").groupBy("v", "_bucket").agg(F.bitmap_or_agg("_bits").alias("_bits"))
+    return merged.groupBy("v").agg((F.sum(F.bitmap_count("_bits")) - F.lit(1)).alias("degree"))
+
+
 def with_rank_position(ranked: DataFrame) -> DataFrame:
     """rank_pos = 1 + number of nodes with a greater rank, from a distributed sort."""
     ordered = with_identity(ranked.withColumn("_neg", -F.col("rank")), "_pos", ["_neg", "artist_id"])

@@ -4,30 +4,19 @@ partially before each shuffle, so memory per group stays bounded.
 * distinct listeners: HyperLogLog sketches (``hll_sketch_agg``), exact for
   small counts;
 * length quantiles: Greenwald-Khanna summaries (``percentile_approx``);
-* heavy hitters: Misra-Gries summaries built per partition from Arrow batches
-  and merged, with the (k+1)-th largest merged count subtracted.
+* heavy hitters: frequent-item summaries (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions import timefmt
 from cadence.operators.activity import is_play, known
 
-HEAVY_SCHEMA = "kind string, song string, artist string, n bigint"
-
-# Python workers receive this module's functions by value, so executors need
-# no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def approx_distinct_listeners_daily(log: DataFrame, lg_k: int = 12) -> DataFrame:
     plays = log.where(is_play() & known())
@@ -46,71 +35,35 @@ def approx_song_length_quantiles(log: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
-def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most k counters: subtract the (k+1)-th largest count from all."""
-    if len(counts) <= k:
-        return counts
-    values = counts.to_numpy()
-    cut = np.partition(values, len(values) - (k + 1))[len(values) - (k + 1)]
-    return counts[values > cut] - cut
-
-
-_KEY = ["song_null", "song", "artist_null", "artist"]
-
-
-def _keyed(b: pd.DataFrame) -> pd.DataFrame:
-    """Null flags beside filled values, so that null stays a key value of its own."""
-    return pd.DataFrame(
-        {
-            "song_null": b["song"].isna(),
-            "song": b["song"].fillna(""),
-            "artist_null": b["artist"].isna(),
-            "artist": b["artist"].fillna(""),
-        }
-    )
-
-
-def _partition_summary(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        total = 0
-        for b in batches:
-            total += len(b)
-            grouped = _keyed(b).groupby(_KEY).size()
-            counts = grouped if counts is None else counts.add(grouped, fill_value=0)
-            counts = _misra_gries(counts, k)
-        rows = []
-        if counts is not None:
-            for (sn, song, an, artist), n in counts.items():
-                rows.append(("item", None if sn else song, None if an else artist, int(n)))
-        rows.append(("total", None, None, total))
-        yield pd.DataFrame(rows, columns=["kind", "song", "artist", "n"])
-
-    return summarize
-
-
 def approx_top_songs(log: DataFrame, share: float = 0.001, error: float = 0.0005) -> DataFrame:
-    """Songs with at least ``share`` of all plays, each count underestimated by at most ``error``·N.
+    """Songs with at least ``share`` of all plays, each count off by at most ``error`` of all plays.
 
-    Every partition keeps at most k = 1/error counters; the merged summary
-    holds at most k counters per partition and is reduced to k once more.
+    One pass; the summary's size depends on ``error`` alone. A (song, artist)
+    pair is summarised by its JSON text, which leaves nulls out and so keeps
+    them apart from every string.
     """
-    k = int(1 / error) + 1
-    plays = log.where(is_play()).select("song", "artist")
-    summaries = plays.mapInPandas(_partition_summary(k), HEAVY_SCHEMA)
-    merged = summaries.groupBy("kind", "song", "artist").agg(F.sum("n").alias("n"))
-    items = merged.where(F.col("kind") == "item")
-    total = merged.where(F.col("kind") == "total").agg(F.sum("n")).first()[0] or 0
-    top = items.orderBy(F.col("n").desc()).limit(k + 1).select("n").collect()
-    cut = top[k]["n"] if len(top) > k else 0
-    est = items.select("song", "artist", (F.col("n") - F.lit(cut)).cast("double").alias("est_plays"))
-    return est.where((F.col("est_plays") > 0) & (F.col("est_plays") >= F.lit(share * total)))
+    # The summary's error is 3.5 over its slots, three quarters of which may be in use.
+    tracked = math.ceil(0.75 * 3.5 / error)
+    most = math.ceil(1 / (share - error))
+    plays = log.where(is_play()).select(F.to_json(F.struct("song", "artist")).alias("pair"))
+    top = plays.agg(F.expr(f"approx_top_k(pair, {most}, {max(tracked, most)})").alias("top"), F.count(F.lit(1)).alias("n"))
+    each = top.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= F.lit(share) * F.col("n"))
+    pair = F.from_json("t.item", "song string, artist string").alias("pair")
+    return each.select(pair, F.col("t.count").cast("double").alias("est_plays")).select("pair.song", "pair.artist", "est_plays")
 
 
 def stratified_sample_by_level(
     log: DataFrame, fractions: dict[str, float] | None = None, seed: int = 42
 ) -> DataFrame:
-    """Keep each play independently with its level's fraction (other levels: 0)."""
+    """Keep each play independently with its level's fraction (other levels: 0).
+
+    A hash of the seed, the row and the number of its copy decides, so the
+    sample doesn't depend on how the log is stored or partitioned.
+    """
     fractions = fractions or {"free": 0.01, "paid": 0.10}
-    plays = log.where(is_play()).select("userId", "level", "song", "artist", "ts", "sessionId")
-    return plays.where(F.col("level").isNotNull()).sampleBy("level", fractions, seed)
+    cols = ["userId", "level", "song", "artist", "ts", "sessionId"]
+    rows = log.where(is_play() & F.col("level").isin(*fractions)).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    copies = rows.select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), "_n")).alias("_copy"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *cols, "_copy"), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    fraction = F.element_at(F.create_map(*[F.lit(x) for pair in fractions.items() for x in pair]), F.col("level"))
+    return copies.where(draw < fraction).select(*cols)

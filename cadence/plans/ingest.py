@@ -259,9 +259,11 @@ def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     landed_rows = log.groupBy(*cols).agg(F.array_sort(F.collect_set("source_file")).alias("_files"))
     cond = [incoming[c].eqNullSafe(landed_rows[c]) for c in cols]
     matched = incoming.join(landed_rows, cond, "left").select(incoming["file_path"], "_files")
-    return matched.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("_files").isNotNull()).alias("already_landed"),
+    # Few different lists of files occur, so they are counted before they are put together.
+    lists = matched.groupBy("file_path", "_files").agg(F.count(F.lit(1)).alias("_n"))
+    return lists.groupBy("file_path").agg(
+        F.sum("_n").alias("records"),
+        F.coalesce(F.sum(F.when(F.col("_files").isNotNull(), F.col("_n"))), F.lit(0)).alias("already_landed"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.coalesce("_files", F.array().cast("array<string>")))))).alias(
             "landed_files"
         ),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators import activity, charts, star
+from cadence.plans import tables
 from cadence.plans.star import SONGPLAY_ROWS_SQL, SONGS_SQL
 from cadence.sources import landed
 
@@ -167,9 +168,10 @@ def level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.level_changes(_log(spark, data_dir))
 
 
-def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per period in which a user kept the same level (a slowly changing dimension)."""
-    return activity.user_level_history(_log(spark, data_dir))
+def user_level_history(spark: SparkSession, data_dir: str, database: str = tables.DEFAULT_DATABASE) -> DataFrame:
+    """Store one row per period in which a user kept the same level (a slowly changing dimension), replacing the table."""
+    tables.replace_rows(activity.user_level_history(_log(spark, data_dir)), database, "user_level_history")
+    return tables.read_table(spark, database, "user_level_history")
 
 
 USERS_LATEST_SQL = f"""

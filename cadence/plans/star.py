@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence import schemas
+from cadence.functions import timefmt
 from cadence.operators import checks, star
 from cadence.plans import tables
 from cadence.plans.tables import DEFAULT_DATABASE
@@ -135,7 +136,15 @@ STAR_STEPS = ("songplays", "users", "songs", "artists", "time")
 
 def star_frames(log: DataFrame, catalog: DataFrame, start: int = 0) -> dict[str, DataFrame]:
     """The five star tables' rows, computed from a log and catalog (time from the fact rows)."""
-    fact = star.build_songplays(log, catalog, start=start)
+    return _frames(star.build_songplays(log, catalog, start=start), log, catalog)
+
+
+def unnumbered_frames(log: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
+    """The same rows without songplay ids, which cost a sort of all facts."""
+    return _frames(star.songplay_rows(log, catalog), log, catalog)
+
+
+def _frames(fact: DataFrame, log: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
     return {
         "songplays": fact,
         "users": star.build_users(log),
@@ -258,11 +267,11 @@ def export_star_to_folders(spark: SparkSession, data_dir: str, path: str | None
 def export_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` under partition folders, replacing only the partitions present in ``df``.
 
-    Rows are shuffled on the partition columns so each partition folder gets
-    files from few tasks.
+    Rows are shuffled on the partition columns so that each partition folder
+    gets few files; adaptive execution splits a large partition over several tasks.
     """
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -308,12 +317,10 @@ UNION ALL SELECT 'time', strftime(start_time, '%Y-%m-%d %H:%M:%S'), count(*) FRO
 
 def orphan_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows whose user, song, artist or start time has no dimension row."""
-    log, catalog = _inputs(spark, data_dir)
-    frames = star_frames(log, catalog)
-    fact = star.songplay_rows(log, catalog)
+    frames = unnumbered_frames(*_inputs(spark, data_dir))
     edges = [("user", "users", "user_id"), ("song", "songs", "song_id"),
              ("artist", "artists", "artist_id"), ("time", "time", "start_time")]
-    parts = [checks.orphan_keys(fact, frames[dim], key, key, rel) for rel, dim, key in edges]
+    parts = [checks.orphan_keys(frames["songplays"], frames[dim], key, key, rel) for rel, dim, key in edges]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -339,15 +346,7 @@ SELECT table_name, column_name, CAST(null_rows AS BIGINT) AS null_rows FROM c WH
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Required columns holding nulls in the rows each star build would write."""
-    log, catalog = _inputs(spark, data_dir)
-    fact = star.songplay_rows(log, catalog)
-    frames = {
-        "songplays": fact,
-        "users": star.build_users(log),
-        "songs": star.build_songs(catalog),
-        "artists": star.build_artists(catalog),
-        "time": star.build_time(fact),
-    }
+    frames = unnumbered_frames(*_inputs(spark, data_dir))
     parts = []
     for spec in schemas.STAR_TABLES:
         required = [c for c in spec.required if c != "songplay_id"]
@@ -361,16 +360,7 @@ def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_row_counts(spark: SparkSession, data_dir: str, expected: Mapping[str, int] | None = None) -> DataFrame:
     """Row counts of staging and star tables, compared with expected numbers."""
     log, catalog = _inputs(spark, data_dir)
-    fact = star.songplay_rows(log, catalog)
-    frames = {
-        "staging_events": log,
-        "staging_songs": catalog,
-        "songplays": fact,
-        "users": star.build_users(log),
-        "songs": star.build_songs(catalog),
-        "artists": star.build_artists(catalog),
-        "time": star.build_time(fact),
-    }
+    frames = {"staging_events": log, "staging_songs": catalog, **unnumbered_frames(log, catalog)}
     return checks.row_counts(frames, expected)
 
 
@@ -412,14 +402,15 @@ def star_join(frames: Mapping[str, DataFrame]) -> DataFrame:
     artists = frames["artists"].select(
         F.col("artist_id").alias("_aid"), F.col("name").alias("artist_name"), F.col("location").alias("artist_location")
     )
-    time = frames["time"].select(F.col("start_time").alias("_st"), "hour", "weekday")
+    # The time row is a function of the start time, so it is computed instead of joined.
+    start = sp["start_time"]
     out = (
         sp.join(users, (sp["user_id"] == users["user_id"]) & (sp["level"] == users["_ulevel"]), "left")
         .join(songs, sp["song_id"] == songs["_sid"], "left")
         .join(artists, sp["artist_id"] == artists["_aid"], "left")
-        .join(time, sp["start_time"] == time["_st"], "left")
     )
     return out.select(
         sp["songplay_id"], sp["start_time"], sp["user_id"], sp["level"], "first_name", "last_name",
-        "title", "year", "duration", "artist_name", "artist_location", "hour", "weekday",
+        "title", "year", "duration", "artist_name", "artist_location",
+        timefmt.extract_hour(start).alias("hour"), timefmt.extract_weekday(start).alias("weekday"),
     )

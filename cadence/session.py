@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 # Settings that suit these jobs at scale: adaptive execution re-plans joins and
 # partition counts at run time, splits skewed join partitions and coalesces
 # small shuffle partitions; sorted bucketed reads keep co-located joins free
-# of exchanges.
+# of exchanges; checkpoints that nothing refers to any more are removed.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -22,6 +22,7 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.bucketing.enabled": "true",
     "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

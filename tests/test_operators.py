@@ -121,7 +121,7 @@ def test_stratified_sample_is_reproducible(spark):
     rows = [(str(i % 50), "NextSong", "s", "a", i, 1.0, "free" if i % 3 else "paid", 1) for i in range(30_000)]
     log = _log(spark, rows)
     a = sorted(tuple(r) for r in sketches.stratified_sample_by_level(log, seed=9).collect())
-    b = sorted(tuple(r) for r in sketches.stratified_sample_by_level(log, seed=9).collect())
+    b = sorted(tuple(r) for r in sketches.stratified_sample_by_level(log.repartition(7, "ts"), seed=9).collect())
     assert a == b
     for level, f in (("free", 0.01), ("paid", 0.10)):
         n = sum(1 for r in rows if r[6] == level)
@@ -129,6 +129,12 @@ def test_stratified_sample_is_reproducible(spark):
         assert abs(kept - n * f) <= 4 * (n * f * (1 - f)) ** 0.5
 
 
+def test_neighbour_counts_are_exact_beyond_a_thousand(spark):
+    rows = [("big", f"n{i}") for i in range(1500)] + [("other", f"n{i}") for i in range(1490, 1600)] + [("alone", "x")]
+    got = {r.v: r.degree for r in graph.neighbour_counts(spark.createDataFrame(rows, "s string, v string")).collect()}
+    assert (got["n0"], got["n1495"], got["n1550"], got["x"]) == (1499, 1599, 109, 0)
+
+
 def _brute_pagerank(pairs_by_session, nodes, d=0.85, iters=300):
     w = {}
     for members in pairs_by_session.values():

@@ -28,6 +28,7 @@ CASES = [
     (reports.gap_sessions, reports.GAP_SESSIONS_SQL),
     (reports.user_listening_time, reports.USER_LISTENING_TIME_SQL),
     (reports.level_changes, reports.LEVEL_CHANGES_SQL),
+    (reports.user_level_history, reports.USER_LEVEL_HISTORY_SQL),
     (reports.users_latest, reports.USERS_LATEST_SQL),
     (reports.plays_by_region, reports.PLAYS_BY_REGION_SQL),
     (reports.plays_by_platform, reports.PLAYS_BY_PLATFORM_SQL),
