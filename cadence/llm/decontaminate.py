@@ -217,18 +217,40 @@ def find_overlaps(
     # The stored row numbers tell repeated rows apart when the results of several blocks are merged.
     index = build_index(docs, doc_id, text, vocabulary).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     counts = term_counts(index, vocabulary.size)
-    found = None
+    found, blocks = None, 0
     for ids, items in _blocks(benchmark, item_id, item_text):
         more = _search(index, ids, [np.searchsorted(vocabulary, x) for x in items], width, span, counts)
-        found = more if found is None else _merged(found, more)
-    return found.drop("row")
+        found, blocks = more if found is None else found.unionByName(more), blocks + 1
+    return (_merged(found) if blocks > 1 else found).drop("row")
 
 
-def _merged(one: DataFrame, other: DataFrame) -> DataFrame:
-    """The results of two blocks of the benchmark, as one row per document."""
-    both = one.unionByName(other)
+def _merged(found: DataFrame) -> DataFrame:
+    """The results of several blocks of the benchmark, as one row per document.
+
+    Items of different blocks may share words of a document, so their runs are
+    united: each word is covered once, as if all items had been in one block.
+    """
     arrays = [F.flatten(F.collect_list(c)).alias(c) for c in ("hits", "items", "near_items")]
-    return both.groupBy("row", "id", "n_words").agg(*arrays)
+    rows = found.groupBy("row", "id", "n_words").agg(*arrays)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index("hits")
+            hits = pa.array([_united(x.values) for x in batch.column(at)], pa.list_(pa.list_(pa.int64())))
+            yield batch.set_column(at, "hits", hits)
+
+    return rows.withColumns({c: F.array_distinct(c) for c in ("items", "near_items")}).mapInArrow(run, rows.schema)
+
+
+def _united(hits: pa.ListArray) -> list[list[int]]:
+    """Runs [first, end) in order, with those that overlap or touch made one."""
+    pairs = hits.flatten().to_numpy().reshape(-1, 2)
+    if not pairs.size:
+        return []
+    pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
+    reach = np.maximum.accumulate(pairs[:, 1])
+    first = np.flatnonzero(np.r_[True, pairs[1:, 0] > reach[:-1]])
+    return np.stack([pairs[first, 0], reach[np.r_[first[1:] - 1, reach.size - 1]]], 1).tolist()
 
 
 def _search(index: DataFrame, ids: list[str], items: list[np.ndarray], width: int, span: int | None, counts: np.ndarray) -> DataFrame:
@@ -271,6 +293,7 @@ def _search_rows(batch: pa.RecordBatch, names: list[str], phrases: Phrases, dist
     for d, i in np.unique(np.concatenate(pairs), axis=0).tolist():
         items[d].append(names[i])
     near = [[names[i] for i in nearby(distinct, span, t, p)] if span else [] for t, p in zip(*lists, strict=True)]
+    items, near = ([list(dict.fromkeys(x)) for x in each] for each in (items, near))  # several items may have one id
     text = pa.list_(pa.string())
     return pa.RecordBatch.from_arrays(
         [batch.column(0), batch.column(1), batch.column(2), pa.array(hits, pa.list_(pa.list_(pa.int64()))), pa.array(items, text), pa.array(near, text)],

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cadence.llm import bpe, chat, decontaminate, language, near_duplicate, private, quality, repeats, tokenbin, warc
+from cadence.llm import bpe, chat, decontaminate, language, near_duplicate, private, quality, queries, repeats, tokenbin, warc
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -91,6 +91,24 @@ def test_benchmark_phrases_and_near_matches(spark, docs, monkeypatch):
     assert {k: sorted(r["items"]) for k, r in again.items()} == {k: sorted(r["items"]) for k, r in once.items()}
 
 
+def test_overlaps_do_not_depend_on_the_size_of_blocks(spark, docs, monkeypatch, tmp_path):
+    base = nonsense(1, 120).split(" ")
+    # The first three share words, the fourth touches the third, and the last has the id of the first.
+    items = [("a", base[10:40]), ("b", base[20:50]), ("c", base[25:45]), ("d", base[50:70]), ("e", base[90:110]), ("a", base[12:30])]
+    spark.createDataFrame([(i, " ".join(t)) for i, t in items], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+
+    def found():
+        overlaps = decontaminate.find_overlaps(docs, spark.read.parquet(str(tmp_path / "benchmark.parquet")), doc_id="key", span=30)
+        rows = {r.id: (r.n_words, r.hits, sorted(r["items"]), sorted(r.near_items)) for r in overlaps.collect()}
+        return rows, sorted(map(str, queries.benchmark_overlap(spark, str(tmp_path)).collect()))
+
+    once = found()
+    assert once[0][4][1:3] == ([[10, 70], [90, 110]], ["a", "b", "c", "d", "e"])
+    monkeypatch.setattr(decontaminate, "BLOCK_WORDS", 20)
+    assert found() == once
+
+
 def test_languages_of_held_out_and_mixed_texts(spark):
     sides = {"aa": "abcdefg", "bb": "tuvwxyz"}
     rows = [(nonsense(i, 50, letters), name) for name, letters in sides.items() for i in range(20)] + [(None, "aa"), ("x", None)]
