@@ -63,6 +63,7 @@ def write_pages(pages: DataFrame, path: str, page_id: str = "page_id", url: str
     rows.select(record.alias("value")).write.option("lineSep", RECORD_END).text(path)
 
 
+_BLANK = re.compile(rb"\r\n\r\n")
 _LENGTH = re.compile(rb"^content-length:[ \t]*([0-9]+)[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
 
 PIECE = "file string, split long, at long, size long, run long, next long, head string, payload_bytes long, payload_digest string"
@@ -92,9 +93,9 @@ def _candidates(pieces: DataFrame, raw: bool = False) -> DataFrame:
                     place, at, expected = here, 0, None
                 data = memoryview(value.as_buffer() or b"")
                 size = len(data) + len(SEPARATOR)
-                top = bytes(data[:65536]).find(b"\r\n\r\n")
-                top = min(len(data), 65536) if top < 0 else top  # the header's end is taken for a boundary if the content begins like a record
-                found = _LENGTH.search(bytes(data[:top]))
+                blank = _BLANK.search(data)
+                top = blank.start() if blank else len(data)  # the header's end is taken for a boundary if the content begins like a record
+                found = _LENGTH.search(data, 0, top)
                 row = [*here, at, size, at, None, None, None, None]
                 if found:
                     begin, length = top + 4, int(found[1])

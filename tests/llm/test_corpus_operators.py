@@ -156,6 +156,16 @@ def test_archives_with_record_marks_inside_pages(spark, tmp_path):
         assert (got[i].record_type, got[i].refers_to) == (("revisit", 4) if i == 3 else ("response", None))
 
 
+def test_archives_with_very_long_headers(spark, tmp_path):
+    inner = "WARC/1.0\r\nContent-Length: 3\r\n\r\nabc"
+    rows = [(1, "a", "first"), (2, "http://a.example/" + "u" * 100_000, "second"), (3, "b", "third"), (4, "é" * 100_000, inner), (5, None, "x" * 1000), (6, "v" * 100_000, "x" * 1000), (7, "c", "end")]
+    warc.write_pages(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), str(tmp_path / "w"))
+    records = warc.read_records(spark, str(tmp_path / "w"))
+    got = {r.page_id: r for r in warc.page_records(records).collect()}
+    assert {i: r.payload_digest for i, r in got.items()} == {i: hashlib.sha1(html.encode()).hexdigest() for i, _, html in rows}
+    assert {r.url for r in records.select(warc.header("WARC-Target-URI").alias("url")).collect()} == {url for _, url, _ in rows}
+
+
 def test_personal_data_equals_the_plain_patterns(spark):
     # Made-up addresses, numbers and secrets.
     text = "😀 a@b.com_x@y.zz 1.2.3.4.5.6.7.8 256.1.1.1 +1 (555) 555-0100 or 4111 1111-1111 1111 or 4111--1111 or " + "1" * 20_000 + ' token = "9f8e7d6c5b4a39281706" end'
