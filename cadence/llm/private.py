@@ -177,13 +177,13 @@ def span_list(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; of overlapping spans, the first stays."""
+    """The text with each span replaced by its kind in brackets; overlapping spans are removed as one, named by the first."""
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(state: Column, span: Column) -> Column:
         new = F.concat(state["out"], F.substr(text, state["at"] + 1, span["start"] - state["at"]), F.get(names, span["kind"]))
         free = span["start"] >= state["at"]
-        return F.struct(F.when(free, span["end"]).otherwise(state["at"]).alias("at"), F.when(free, new).otherwise(state["out"]).alias("out"))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(free, new).otherwise(state["out"]).alias("out"))
 
     return F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substr(text, s["at"] + 1)))

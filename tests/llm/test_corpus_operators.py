@@ -166,6 +166,15 @@ def test_archives_with_very_long_headers(spark, tmp_path):
     assert {r.url for r in records.select(warc.header("WARC-Target-URI").alias("url")).collect()} == {url for _, url, _ in rows}
 
 
+def test_overlapping_spans_are_removed_whole(spark):
+    # Made-up addresses and card numbers.
+    texts = ["at 10.0.0.42 4111 1111 1111 1111 end", "10.0.0.42", "a@b.com, 4111 1111 1111 1111.", None]
+    found = private.find_private(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    rows = found.join(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id")
+    got = {r.doc_id: r.clean for r in rows.select("doc_id", private.redact(F.col("text"), F.col("base")).alias("clean")).collect()}
+    assert got == {0: "at [IP] end", 1: "[IP]", 2: "[EMAIL], [CARD].", 3: None}
+
+
 def test_personal_data_equals_the_plain_patterns(spark):
     # Made-up addresses, numbers and secrets.
     text = "😀 a@b.com_x@y.zz 1.2.3.4.5.6.7.8 256.1.1.1 +1 (555) 555-0100 or 4111 1111-1111 1111 or 4111--1111 or " + "1" * 20_000 + ' token = "9f8e7d6c5b4a39281706" end'
