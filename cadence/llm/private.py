@@ -2,13 +2,15 @@
 
 E-mail addresses, IP addresses, card and phone numbers follow fixed patterns
 and checks. Passwords, keys and tokens follow none, so several rough labelers
-vote on every word that mixes letters and digits: patterns of the word, a
-gazetteer of the names that secrets go by, and the signs around it.
+vote on every long word that mixes letters and digits, and on whatever is
+assigned to the name of a secret: patterns of the word, a gazetteer of the
+names that secrets go by, and the signs around it.
 Expectation-maximisation over the counts of their vote patterns estimates how
 reliable each labeler is, without labelled data. The words, weighted by the
 resulting probabilities, then train the classifier that decides; it judges
 what a word looks like and where it stands, so it also finds secrets that no
-gazetteer entry announces.
+gazetteer entry announces. On what is assigned to the name of a secret the
+votes decide too, as a password may look like any word.
 
 All work on texts and words is done by DataFrame functions. The driver gets
 vote patterns and feature values with their counts: at most 81 and about 60
@@ -44,6 +46,11 @@ SECRET_NAMES = ("password", "passwd", "pwd", "passphrase", "token", "secret", "a
 #: Names of codes that anyone may see.
 PUBLIC_NAMES = ("isbn", "issn", "doi", "version", "sha1", "sha256", "md5", "commit", "serial", "model", "part", "ref", "http", "https", "www")
 
+#: The name of a secret with what precedes it in its word, and a sign of assignment.
+_ASSIGN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]*?(?<![A-Za-z])(?i:" + "|".join(SECRET_NAMES) + r")[\"']?\s*+[=:]\s*+"
+#: What is assigned: all between quotes, or all up to a space without the punctuation that ends it.
+ASSIGNED = _ASSIGN + r"""(?:"[^"\r\n]++(?=")|'[^'\r\n]++(?=')|["']?[^\s"]*[^\s"'.,;)\]}])"""
+
 
 def find_all(text: Column, pattern: str) -> Column:
     """Array of (start, end, value, before, after) of a pattern's matches; positions in characters, with the text between the matches."""
@@ -81,25 +88,53 @@ def pattern_spans(text: Column) -> Column:
     ))
 
 
+def _candidates(text: Column) -> Column:
+    """Words that may be secrets, like ``find_all``; ``assigned`` tells whether they are assigned to the name of one."""
+
+    def word(m: Column) -> Column:
+        lead = F.regexp_extract(m["value"], "^" + _ASSIGN + "[\"']?", 0)
+        value = F.substr(m["value"], F.length(lead) + 1)
+        return F.struct(
+            (m["start"] + F.length(lead)).alias("start"), m["end"].alias("end"), value.alias("value"), F.right(F.concat(m["before"], lead), F.lit(24)).alias("before"),
+            m["after"].alias("after"), (lead != "").alias("assigned"),
+        )
+
+    # Most texts assign nothing to the name of a secret, and a search for that is faster than the whole pattern.
+    named = text.rlike("(?i)(?:" + "|".join(SECRET_NAMES) + r")[\"']?\s*+[=:]")
+    return F.transform(F.when(named, find_all(text, f"{ASSIGNED}|{WORD}")).otherwise(find_all(text, WORD)), word)
+
+
+def _apart(m: Column) -> Column:
+    """A candidate that ends where the next span of a fixed pattern begins."""
+    inside = F.filter("base", lambda b: (b["start"] > m["start"]) & (b["start"] < m["end"]))
+    return F.when(m["assigned"], m.withField("end", F.coalesce(F.array_min(inside)["start"], m["end"]))).otherwise(m)
+
+
 def _votes(m: Column) -> Column:
-    """What the labelers say of a word: 1 secret, 0 not, -1 no opinion; one character each, as 'a' (-1), 'n' or 'y'."""
+    """What the labelers say of a word: 1 secret, 0 not, -1 no opinion; one character each, as 'a' (-1), 'n' or 'y'.
+
+    The look of a word that is assigned to the name of a secret says nothing against it.
+    """
     value, before = m["value"], F.lower(m["before"])
     named = lambda names: before.rlike(r"(?:^|[^a-z])(?:" + "|".join(names) + r")[\"']?\s*(?:[=:]|is)?\s*[\"']?$")
     say = lambda yes: F.when(yes, "y").otherwise("n")
-    return F.concat(
+    looks = F.concat(
         say(F.length(F.regexp_replace(value, "[^0-9]", "")) >= 3),
         say(F.length(F.regexp_replace(value, "[A-Za-z]+|[0-9]+|[^A-Za-z0-9]+", "x")) >= 5),
+    )
+    told = F.concat(
         F.when(named(SECRET_NAMES), "y").when(named(PUBLIC_NAMES), "n").otherwise("a"),
         say(before.rlike(r"[=:]\s*[\"']?$")),
     )
+    return F.when(m["assigned"], F.concat(F.translate(looks, "n", "a"), F.lit("yy"))).otherwise(F.concat(looks, told))
 
 
 def _features(m: Column) -> Column:
-    """What the classifier sees of a word, as strings of which there are few."""
+    """What the classifier sees of a word, as strings of which there are few; nothing of words that it doesn't judge."""
     value = m["value"]
     sort = lambda c: F.when(c == "", "edge").when(c.rlike(r"\s"), "space").when(c.rlike("[\"']"), "quote").when(c.rlike("[=:]"), "assign").otherwise("other")
     named = lambda name, v: F.concat(F.lit(name + ":"), v.cast("string"))
-    return F.array(
+    seen = F.array(
         named("length", F.least(F.floor(F.length(value) / 6), F.lit(9))),
         named("digits", F.floor(8 * F.length(F.regexp_replace(value, "[^0-9]", "")) / F.length(value))),
         named("changes", F.least(F.length(F.regexp_replace(value, "[A-Za-z]+|[0-9]+|[^A-Za-z0-9]+", "x")), F.lit(12))),
@@ -107,6 +142,7 @@ def _features(m: Column) -> Column:
         named("after", sort(m["after"])),
         named("hex", value.rlike("^[0-9a-f]+$")),
     )
+    return F.when(~m["assigned"] | value.rlike(f"^{WORD}$"), seen).otherwise(F.array().cast("array<string>"))
 
 
 def reliabilities(patterns: dict[str, int], rounds: int = 50) -> dict[str, float]:
@@ -135,6 +171,8 @@ def reliabilities(patterns: dict[str, int], rounds: int = 50) -> dict[str, float
 
 def _number(values: dict[str, float], key: Column) -> Column:
     """The number that belongs to a string, 0 for others."""
+    if not values:
+        return F.lit(0.0)
     table = F.create_map(*[F.lit(x) for pair in values.items() for x in pair])
     return F.coalesce(F.try_element_at(table, key), F.lit(0.0))
 
@@ -149,10 +187,10 @@ def find_private(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     """
     ensure_checkpoint_dir(docs.sparkSession)
     source = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    clear = lambda m: m["value"].rlike("[A-Za-z]") & ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
-    words = F.transform(F.filter("words", clear), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), _votes(m).alias("votes"), _features(m).alias("features")))
+    clear = lambda m: (m["assigned"] | m["value"].rlike("[A-Za-z]")) & ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
+    words = F.transform(F.filter(F.transform("words", _apart), clear), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), m["assigned"].alias("assigned"), _votes(m).alias("votes"), _features(m).alias("features")))
     found = (
-        source.select("doc_id", pattern_spans(F.col("text")).alias("base"), find_all(F.col("text"), WORD).alias("words"))
+        source.select("doc_id", pattern_spans(F.col("text")).alias("base"), _candidates(F.col("text")).alias("words"))
         .select("doc_id", "base", words.alias("words"))
         .checkpoint()
     )
@@ -161,12 +199,13 @@ def find_private(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     if not belief:
         return found.select("doc_id", "base", F.col("base").alias("spans"))
     p = _number(belief, F.col("w.votes"))
-    learned = each.select(p.alias("p"), F.explode(F.concat(F.array(F.lit("all")), "w.features")).alias("f")).groupBy("f").agg(F.sum("p").alias("yes"), F.sum(1 - F.col("p")).alias("no")).collect()
-    total = next(r for r in learned if r.f == "all")
-    weight = {r.f: math.log((r.yes + 0.5) / (total.yes + 1)) - math.log((r.no + 0.5) / (total.no + 1)) for r in learned if r.f != "all"}
-    prior = math.log((total.yes + 1) / (total.no + 1))
+    learned = each.where(F.size("w.features") > 0).select(p.alias("p"), F.explode(F.concat(F.array(F.lit("all")), "w.features")).alias("f")).groupBy("f").agg(F.sum("p").alias("yes"), F.sum(1 - F.col("p")).alias("no")).collect()
+    yes, no = next(((r.yes, r.no) for r in learned if r.f == "all"), (0.0, 0.0))
+    weight = {r.f: math.log((r.yes + 0.5) / (yes + 1)) - math.log((r.no + 0.5) / (no + 1)) for r in learned if r.f != "all"}
+    prior = math.log((yes + 1) / (no + 1))
     score = lambda w: F.aggregate(w["features"], F.lit(prior), lambda s, f: s + _number(weight, f))
-    secrets = F.transform(F.filter("words", lambda w: score(w) > 0), lambda w: F.struct(w["start"].alias("start"), F.lit(KINDS.index("secret")).alias("kind"), w["end"].alias("end")))
+    secret = lambda w: (w["assigned"] & (_number(belief, w["votes"]) > 0.5)) | ((F.size(w["features"]) > 0) & (score(w) > 0))
+    secrets = F.transform(F.filter("words", secret), lambda w: F.struct(w["start"].alias("start"), F.lit(KINDS.index("secret")).alias("kind"), w["end"].alias("end")))
     return found.select("doc_id", "base", F.array_sort(F.concat("base", secrets)).alias("spans"))
 
 

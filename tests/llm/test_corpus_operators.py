@@ -175,6 +175,19 @@ def test_overlapping_spans_are_removed_whole(spark):
     assert got == {0: "at [IP] end", 1: "[IP]", 2: "[EMAIL], [CARD].", 3: None}
 
 
+def test_whatever_is_assigned_to_the_name_of_a_secret_is_found(spark):
+    # Made-up passwords.
+    texts = {
+        "password=hunter2": "password=[SECRET]", "The password: correct-horse-battery, he said.": "The password: [SECRET], he said.", "DB2_primary_PASSWORD = 'two words' ok": "DB2_primary_PASSWORD = '[SECRET]' ok",
+        '{"pwd":"1234","n":1}': '{"pwd":"[SECRET]","n":1}', "token:é!x,a@b.com": "token:[SECRET][EMAIL]", "passwd=" + "p!" * 50_000: "passwd=[SECRET]",
+        "secret=9f8e7d6c5b4a39281706!z": "secret=[SECRET]", 'password=""': 'password=""', "The author: hunter2, a tokenizer: none": "The author: hunter2, a tokenizer: none",
+    }
+    for some in (list(texts), list(texts)[:1], [*texts, *(f"see part{i}-of-the-list{i} there" for i in range(500))]):
+        frame = spark.createDataFrame([(t, t) for t in some], "doc_id string, text string")
+        got = {r.doc_id: r.clean for r in private.find_private(frame).select("doc_id", private.redact(F.col("doc_id"), F.col("spans")).alias("clean")).collect()}
+        assert got == {t: texts.get(t, t) for t in some}
+
+
 def test_personal_data_equals_the_plain_patterns(spark):
     # Made-up addresses, numbers and secrets.
     text = "😀 a@b.com_x@y.zz 1.2.3.4.5.6.7.8 256.1.1.1 +1 (555) 555-0100 or 4111 1111-1111 1111 or 4111--1111 or " + "1" * 20_000 + ' token = "9f8e7d6c5b4a39281706" end'
