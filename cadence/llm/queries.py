@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import bpe, decontaminate, language, near_duplicate, private, quality, repeats, tokenbin, warc
+from cadence.llm import bpe, centroids, decontaminate, language, lexical_search, near_duplicate, packing, private, quality, repeats, tokenbin, warc
 from cadence.session import new_checkpoint_location
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -93,3 +94,25 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur more than once."""
     found = repeats.remove_repeats(_table(spark, data_dir, "documents"), ["doc_id"])
     return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    return lexical_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector of 64 components, with how far its cluster and all clusters spread."""
+    found = centroids.cluster_vectors(_table(spark, data_dir, "embeddings"), dimensions=64)
+    spread = {r.cluster: r.inertia for r in found.members.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids.tolist()]
+    rows = [(i, spread.get(i, 0), sum(spread.values()), digest) for i, digest in enumerate(digests)]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    members = found.members.withColumnRenamed("id", "vec_id")
+    return members.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every document, or piece of a long one, in training sequences of 1024 tokens."""
+    pieces = packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file(tokenizer_dir))
+    return pieces.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
