@@ -28,6 +28,10 @@ from cadence.llm.text_encoder import text_encoder
 from cadence.session import new_checkpoint_location
 
 
+#: The numbers of earlier pieces are sent to every task up to this many of them (64 MB), joined by shuffling beyond.
+SENT = 8_000_000
+
+
 class Stretch(NamedTuple):
     """Documents ``first``, ``first + 1``, ... (``count`` of them) of one length, ``each`` to a sequence from ``sequence`` on, at ``offset``."""
 
@@ -140,6 +144,9 @@ def pack_documents(
     parts = counts.withColumn("earlier", earlier).groupBy("part").agg(by_length.alias("m"))
     parts = parts.select("part", F.transform(F.sequence(F.lit(1), F.lit(capacity)), lambda n: F.col("m")[n]).alias("earlier"))
 
+    if ((counts.agg(F.max("part")).first()[0] or 0) + 1) * capacity <= SENT:
+        parts = F.broadcast(parts)
+
     totals = counts.groupBy("length").agg(F.sum("n").alias("n")).collect()  # at most one row for each length
     stretches = plan_sequences({r.length: r.n for r in totals}, capacity)
     plan = spark.createDataFrame(stretches, "length int, first long, count long, sequence long, each long, offset long")

@@ -128,9 +128,11 @@ def test_plans_fill_sequences_without_gaps(capacity, seed):
     assert sorted(fill) == list(range(len(fill))) and len(fill) <= 1.002 * best_fit_decreasing(counts, capacity) + 1
 
 
-def test_packed_documents_equal_the_library(spark, tmp_path):
+@pytest.mark.parametrize("sent", [packing.SENT, 0])
+def test_packed_documents_equal_the_library(spark, tmp_path, monkeypatch, sent):
     from tokenizers import Tokenizer
 
+    monkeypatch.setattr(packing, "SENT", sent)
     library = Tokenizer.from_file(queries.tokenizer_file())
     r = random.Random(9)
     texts = [" ".join(r.choices(["alpha", "beta", "Gamma", "é", "12", "\n"], k=r.choice([3, 40, 900, 3000]))) for _ in range(300)]
