@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadence.llm.bpe import byte_letters
-from cadence.llm.presplit import PieceCache, special_tokens
+from cadence.llm.text_encoder import text_encoder
 
 BLOCK_IDS = 1 << 18
 #: Ids packed or unpacked at a time; a multiple of 8, so that each step fills whole bytes.
@@ -55,16 +53,6 @@ def unpack(packed: bytes, bits: int, first: int, count: int) -> np.ndarray:
     return out
 
 
-@cache
-def _encoder(tokenizer_file: str) -> PieceCache:
-    """The tokenizers library's own model, asked once for each distinct word."""
-    from tokenizers import Tokenizer
-
-    tokenize = Tokenizer.from_file(tokenizer_file).model.tokenize
-    letters = {byte: letter for letter, byte in byte_letters().items()}
-    return PieceCache(lambda word: [t.id for t in tokenize(word.encode().decode("latin-1").translate(letters))], special_tokens(tokenizer_file))
-
-
 def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, vocabulary_size: int, end_id: int = 0, doc_id: str = "doc_id", text: str = "text") -> None:
     """Encode every text, append ``end_id`` and write the ids in ascending order of ``doc_id`` (nulls first).
 
@@ -78,14 +66,14 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, vocabulary_
     fields = [("part", "int"), ("first_id", "long"), ("n_ids", "long"), ("first_doc", kind), ("docs", f"array<{kind}>"), ("lengths", "array<long>"), ("bits", "int"), ("packed", "binary")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_file)
-        end = np.array([end_id], np.int32).tobytes()
+        encoder = text_encoder(tokenizer_file)
+        end = np.array([end_id], np.uint32).tobytes()
         part, before = TaskContext.get().partitionId(), 0
         names: list = []
         values: list[bytes] = []
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(values), np.int32)
+            ids = np.frombuffer(b"".join(values), np.uint32)
             row = [part, before, ids.size, names[0], names, [len(v) // 4 for v in values], bits, pack(ids, bits)]
             kinds = [pa.int32(), pa.int64(), pa.int64(), id_type, pa.list_(id_type), pa.list_(pa.int64()), pa.int32(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], names=[n for n, _ in fields])
@@ -96,7 +84,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, vocabulary_
                 some = batch.slice(i, 256)
                 for name, content in zip(some.column(0).to_pylist(), some.column(1).to_pylist(), strict=True):
                     names.append(name)
-                    values.append(encoder.encode(content or "") + end)
+                    values.append(encoder.encode(content or "").tobytes() + end)
                     if sum(map(len, values[-1:])) >= 4 * BLOCK_IDS or len(values) % 64 == 0 and sum(map(len, values)) >= 4 * BLOCK_IDS:
                         yield block()
                         before += sum(map(len, values)) // 4
