@@ -21,8 +21,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _WORD_START = re.compile(r" (?=\S)")
 _WIDE_SPACE = re.compile(r" (?:\s|$)")
 
-#: Pieces and words kept by one Python worker: up to 400 MB.
-CACHED = 1_800_000
+#: Pieces and words kept by one Python worker: up to 230 MB.
+CACHED = 1_000_000
 
 
 class Filled(dict):
@@ -44,11 +44,16 @@ class PieceCache:
         self._specials = {t: array("i", [i]).tobytes() for t, i in specials.items()}
         self._special = re.compile("(" + "|".join(map(re.escape, sorted(specials, key=len, reverse=True))) + ")") if specials else None
         self._split = regex.compile(PATTERN).findall
-        self._words = Filled(lambda word: array("i", encode_word(word)).tobytes())
+        self._encode_word = lambda word: array("i", encode_word(word)).tobytes()
+        self._words = Filled(self._encode_word)
         self._later = Filled(lambda piece: self._encode_piece(" " + piece))
 
     def _encode_piece(self, piece: str) -> bytes:
-        return b"".join([self._words[w] for w in self._split(piece)])
+        """A word after a space is kept as a piece of its own, so that no word is kept twice."""
+        words = self._split(piece)
+        if len(words) == 1:
+            return self._encode_word(piece)
+        return b"".join([self._later[w[1:]] if w[0] == " " else self._words[w] for w in words])
 
     def _encode_plain(self, text: str) -> bytes:
         """The text is cut before every space that is followed by a visible character."""
