@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions import text, timefmt
-from cadence.operators import ranking, star
+from cadence.operators import ranking, similarity, star
 from cadence.operators.activity import is_play, known_user_id
 
 
@@ -110,6 +110,17 @@ def unmatched_plays_report(log: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def similar_song_matches(log: DataFrame, catalog: DataFrame, threshold: float = 0.6) -> DataFrame:
+    """The catalog song with the most words in common for each played song that the exact match loses."""
+    lost = unmatched_plays(log, catalog).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
+    lost = lost.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays")).withColumn("words", similarity.word_set("song", "artist"))
+    songs = catalog.where(F.col("title").isNotNull() & F.col("artist_name").isNotNull())
+    songs = songs.groupBy(similarity.word_set("title", "artist_name").alias("words")).agg(F.min("song_id").alias("song_id"))
+    pairs = similarity.similar_sets(lost, songs, threshold).join(songs.withColumnRenamed("words", "right_words"), "right_words")
+    best = pairs.groupBy(F.col("left_words").alias("words")).agg(F.min(F.struct(-F.col("similarity"), "song_id")).alias("best"))
+    return lost.join(best, "words").select("song", "artist", "best.song_id", (-F.col("best.col1")).alias("similarity"), "plays")
+
+
 def case_insensitive_match_candidates(log: DataFrame, catalog: DataFrame) -> DataFrame:
     pairs = (
         unmatched_plays(log, catalog)

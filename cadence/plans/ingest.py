@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadence import schemas
+from cadence.operators import behaviour
 from cadence.plans import star as star_jobs
 from cadence.plans import tables
 from cadence.session import ensure_checkpoint_dir
@@ -79,9 +80,9 @@ def parsed_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_parsed(
-    parsed: DataFrame, spec: schemas.TableSpec, database: str, max_errors: int = 0
+    parsed: DataFrame, spec: schemas.TableSpec, database: str, max_errors: int | None = 0
 ) -> tuple[DataFrame, DataFrame, bool]:
-    """Append the good records if the bad ones do not exceed ``max_errors``.
+    """Append the good records if the bad ones do not exceed ``max_errors`` (None: any number).
 
     Returns (good rows, error rows, appended). The error rows of this load
     replace the previous load's in the errors table.
@@ -90,7 +91,7 @@ def load_parsed(
     good = jr.good_rows(parsed, fields)
     errors = jr.error_rows(parsed, spec.name)
     bad = parsed.where(F.size("errors") > 0).count()
-    appended = bad <= max_errors
+    appended = max_errors is None or bad <= max_errors
     if appended:
         tables.append_table(good, spec, database)
     return good, errors, appended
@@ -122,6 +123,60 @@ def _store_errors(errors: DataFrame, database: str) -> None:
     tables.replace_rows(errors, database, ERRORS_TABLE)
 
 
+def load_staging(
+    spark: SparkSession, log_path: str, song_path: str, paths: list[str], database: str = "cadence_staging",
+    scale: int = 0, max_bytes: int = schemas.MAX_VARCHAR_BYTES, max_errors: int | None = None,
+) -> DataFrame:
+    """Load raw event files, then song files, into new staging tables, without building the star.
+
+    Numeric columns get ``scale`` fraction digits, and texts may have up to
+    ``max_bytes`` bytes; with scale 5 coordinates and durations keep their
+    fractions. Bad records are left out and stored in the load errors table with
+    the declared type and length of their column; more than ``max_errors`` of
+    them in a table end the load. Returns one row per table: files, records,
+    loaded and rejected records, the seconds of all loaded songs, and the bytes
+    of the longest text.
+    """
+    from cadence.sources import raw_files
+
+    events, songs = (schemas.with_scale(spec, scale) for spec in schemas.STAGING_TABLES)
+    tables.create_database(spark, database)
+    tables.drop_tables(spark, database, [events, songs])
+    tables.create_tables(spark, database, [events, songs])
+    documents = lambda: jr.records_from_documents(raw_files.read_song_files(spark, song_path))
+    loads = [
+        (events, log_path, lambda: jr.records_from_lines(raw_files.read_log_files(spark, log_path)), jr.fields_by_paths(events.schema, paths), None, "length"),
+        (songs, song_path, documents, jr.fields_by_name(songs.schema), F.col("file_ok"), "duration"),
+    ]
+    told, report = None, None
+    for spec, path, records, fields, whole, seconds in loads:
+        parsed = _checkpointed(jr.parse_records(records(), fields, max_bytes, whole))
+        _, errors, appended = load_parsed(parsed, spec, database, max_errors)
+        errors = with_declared_types(errors, fields, max_bytes)
+        report = errors if report is None else report.unionByName(errors)
+        if not appended:
+            _store_errors(report, database)
+            raise LoadFailed(f"{spec.name}: more than {max_errors} bad records")
+        good = F.size("errors") == 0
+        texts = [F.octet_length(f.name) for f in fields if isinstance(f.dtype, T.StringType)]
+        row = parsed.agg(
+            F.lit(spec.name).alias("table_name"), F.lit(raw_files.count_files(spark, path)).cast("bigint").alias("files"),
+            F.count(F.lit(1)).alias("records"), F.count_if(good).alias("loaded"), F.count_if(~good).alias("rejected"),
+            F.sum(F.when(good, F.col(seconds))).alias("seconds"), F.max(F.when(good, F.greatest(*texts))).cast("bigint").alias("longest_text"),
+        )
+        told = row if told is None else told.unionByName(row)
+    _store_errors(report, database)
+    return told
+
+
+def with_declared_types(errors: DataFrame, fields: list[jr.Field], max_bytes: int) -> DataFrame:
+    """Add what the column of each error was declared as: ``col_type`` and, for texts, ``col_length`` in bytes."""
+    is_text = lambda f: isinstance(f.dtype, T.StringType)
+    declared = [(f.name, "varchar" if is_text(f) else f.dtype.simpleString(), max_bytes if is_text(f) else None) for f in fields]
+    columns = errors.sparkSession.createDataFrame(declared, "colname string, col_type string, col_length int")
+    return errors.join(F.broadcast(columns), "colname", "left")
+
+
 def load_errors_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bad record of the current event and song loads, per field or per record."""
     events = jr.error_rows(parsed_events(spark, data_dir), "staging_events")
@@ -242,6 +297,12 @@ def _landed_struct() -> T.StructType:
     return T.StructType(schemas.LANDED_LOG.fields[:18])
 
 
+def lost_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions whose numbered events have holes, counting landed and good incoming records."""
+    incoming = parsed_events(spark, data_dir).where(F.size("errors") == 0)
+    return behaviour.missing_events([landed.listen_log(spark, data_dir), incoming])
+
+
 def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per incoming file: good records, those already in the landed log, and the files holding them.
 
@@ -356,7 +417,7 @@ def run_etl(
     data_dir: str,
     database: str = "cadence_etl",
     max_errors: int = 0,
-    raise_on_failure: bool = False,
+    on_failure: str = "raise",
 ) -> DataFrame:
     """Load the landed raw lines and song files into staging, then fill the star.
 
@@ -370,10 +431,15 @@ def run_etl(
         _event_paths(spark, data_dir),
         database,
         max_errors,
-        raise_on_failure,
+        on_failure,
     )
 
 
+def etl_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job and tell how each step ended, also after a failure."""
+    return run_etl(spark, data_dir, on_failure="report")
+
+
 def run_etl_from_files(
     spark: SparkSession,
     log_path: str,
@@ -381,7 +447,7 @@ def run_etl_from_files(
     paths: list[str],
     database: str = "cadence_etl",
     max_errors: int = 0,
-    raise_on_failure: bool = True,
+    on_failure: str = "raise",
 ) -> DataFrame:
     """The whole job over raw JSON files in storage (nested folders included); raises if a step fails."""
     from cadence.sources import raw_files
@@ -393,7 +459,7 @@ def run_etl_from_files(
         paths,
         database,
         max_errors,
-        raise_on_failure,
+        on_failure,
     )
 
 
@@ -404,7 +470,7 @@ def run_etl_on(
     paths: list[str],
     database: str,
     max_errors: int = 0,
-    raise_on_failure: bool = True,
+    on_failure: str = "raise",
 ) -> DataFrame:
     """Load raw event and song records into staging, then fill the five star tables; stop at the first failure.
 
@@ -412,9 +478,11 @@ def run_etl_on(
     Finished steps stay written; later steps are skipped. A failed load
     writes its error report. Appends go to existing tables, so a second run
     without a reset doubles every table, ids continuing after the largest one.
-    Returns (step, status, rows_written); with ``raise_on_failure`` a failure
-    raises an error naming the step.
+    A failure ends in an error that names the step, or with ``on_failure``
+    'report' in the same result as a full run: (step, status, rows_written).
     """
+    if on_failure not in ("raise", "report"):
+        raise ValueError(f"on_failure must be 'raise' or 'report', not {on_failure!r}")
     event_fields(paths)
     steps: list[dict] = []
     tables.create_tables(spark, database, schemas.ALL_TABLES)
@@ -443,7 +511,7 @@ def run_etl_on(
     else:
         steps.extend({"step": s, "status": "skipped", "rows_written": 0} for s in star_jobs.STAR_STEPS)
     failed = [s for s in steps if s["status"] == "failed"]
-    if failed and raise_on_failure:
+    if failed and on_failure == "raise":
         raise star_jobs.StepFailed(failed[0]["step"], failed[0]["error"])
     rows = [(s["step"], s["status"], int(s["rows_written"])) for s in steps]
     return spark.createDataFrame(rows, "step string, status string, rows_written bigint")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.operators import activity, charts, star
+from cadence.operators import activity, behaviour, charts, star
 from cadence.plans import tables
 from cadence.plans.star import SONGPLAY_ROWS_SQL, SONGS_SQL
 from cadence.sources import landed
@@ -624,3 +624,57 @@ def _profile_sql() -> str:
 
 # DuckDB statement: the column profile of the landed log and catalog.
 STAGING_COLUMN_PROFILE_SQL = _profile_sql()
+
+
+_WORDS = "list_distinct(list_filter(string_split_regex(lower({0}), '[ \\t\\r\\n]+'), lambda w: w <> ''))"
+
+SIMILAR_SONG_MATCHES_SQL = f"""
+WITH u AS (SELECT song, artist, count(*) AS plays, {_WORDS.format("song || ' ' || artist")} AS w FROM {_UNMATCHED} u
+           WHERE song IS NOT NULL AND artist IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT {_WORDS.format("title || ' ' || artist_name")} AS w, min(song_id) AS song_id FROM song_catalog
+      WHERE title IS NOT NULL AND artist_name IS NOT NULL GROUP BY 1),
+p AS (SELECT song, artist, song_id, plays, len(list_intersect(u.w, s.w)) AS c, len(u.w) + len(s.w) AS n FROM u, s),
+q AS (SELECT song, artist, song_id, c / (n - c) AS similarity, plays FROM p WHERE c > 0 AND c / (n - c) >= 0.6)
+SELECT * FROM q QUALIFY row_number() OVER (PARTITION BY song, artist ORDER BY similarity DESC, song_id) = 1
+"""
+
+
+def similar_song_matches(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
+    """The most similar catalog song of each played song without an exact match, such as one with a featured artist."""
+    return charts.similar_song_matches(_log(spark, data_dir), landed.song_catalog(spark, data_dir), threshold)
+
+
+CONCURRENT_STREAMS_SQL = f"""
+WITH p AS (SELECT userId, sessionId, ts, max(CAST(round(length) AS BIGINT)) AS seconds FROM listen_log
+           WHERE {_PLAY} AND {_KNOWN} AND sessionId IS NOT NULL AND length IS NOT NULL GROUP BY ALL),
+i AS (SELECT userId, ts AS a, least(ts + 1000 * seconds, coalesce(lead(ts) OVER (PARTITION BY userId, sessionId ORDER BY ts), 9e18::BIGINT)) AS b FROM p),
+e AS (SELECT userId, t, sum(d) AS d FROM (SELECT userId, a AS t, 1 AS d FROM i WHERE a < b UNION ALL SELECT userId, b, -1 FROM i WHERE a < b) GROUP BY ALL),
+n AS (SELECT userId, t, sum(d) OVER w AS n, lead(t) OVER w - t AS ms FROM e WINDOW w AS (PARTITION BY userId ORDER BY t))
+SELECT userId AS user_id, CAST(max(n) AS BIGINT) AS max_streams, CAST(sum(ms) FILTER (WHERE n >= 2) AS BIGINT) AS overlap_ms,
+    min(t) FILTER (WHERE n >= 2) AS first_overlap_ts
+FROM n GROUP BY 1 HAVING max(n) >= 2
+"""
+
+
+def concurrent_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that play songs in several sessions at once, a sign of a shared account."""
+    return behaviour.concurrent_streams(_log(spark, data_dir))
+
+
+#: From an advert to a subscription.
+UPGRADE_PAGES = ("Roll Advert", "Upgrade", "Submit Upgrade")
+
+UPGRADE_FUNNEL_SQL = f"""
+WITH v AS (SELECT userId AS u, page, ts FROM listen_log WHERE {_KNOWN}),
+a AS (SELECT u, min(ts) AS t FROM v WHERE page = 'Roll Advert' GROUP BY 1),
+b AS (SELECT u, min(ts) AS t, any_value(a.t) AS since FROM v JOIN a USING (u) WHERE page = 'Upgrade' AND ts > a.t GROUP BY 1),
+c AS (SELECT u, min(ts) AS t, any_value(b.t) AS since FROM v JOIN b USING (u) WHERE page = 'Submit Upgrade' AND ts > b.t GROUP BY 1)
+SELECT 1 AS stage, 'Roll Advert' AS page, count(*) AS users, CASE WHEN count(*) > 0 THEN 1.0 END AS share, CAST(NULL AS DOUBLE) AS mean_hours FROM a
+UNION ALL SELECT 2, 'Upgrade', count(*), count(*) / nullif((SELECT count(*) FROM a), 0), avg((t - since) / 3600000) FROM b
+UNION ALL SELECT 3, 'Submit Upgrade', count(*), count(*) / nullif((SELECT count(*) FROM a), 0), avg((t - since) / 3600000) FROM c
+"""
+
+
+def upgrade_funnel(spark: SparkSession, data_dir: str, pages: tuple[str, ...] = UPGRADE_PAGES) -> DataFrame:
+    """How many users go on from an advert to buying a subscription, and how long they take."""
+    return behaviour.funnel(_log(spark, data_dir), pages)

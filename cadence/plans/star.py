@@ -7,6 +7,7 @@ stored, read back from the catalog.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -180,6 +181,7 @@ def load_star(
         if any(s["status"] == "failed" for s in steps):
             steps.append({"step": name, "status": "skipped", "rows_written": 0})
             continue
+        began = time.monotonic()
         try:
             if name == "songplays":
                 df = star.build_songplays(log, catalog, start=start)
@@ -201,7 +203,7 @@ def load_star(
                 fact_written = tables.read_table(spark, database, name)
                 if mode == "append":
                     fact_written = fact_written.where(F.col("songplay_id") >= F.lit(start))
-            steps.append({"step": name, "status": "ok", "rows_written": after - before})
+            steps.append({"step": name, "status": "ok", "rows_written": after - before, "seconds": time.monotonic() - began})
         except Exception as exc:
             steps.append({"step": name, "status": "failed", "rows_written": 0, "error": StepFailed(name, exc)})
     return steps
@@ -230,6 +232,31 @@ def load_star_from_landed(
     return checks.row_counts(counts).select("table_name", "row_count")
 
 
+def reset_report(spark: SparkSession, database: str) -> DataFrame:
+    """Drop and re-create the seven tables, then tell how each table of the database is laid out and how many rows it has.
+
+    Read back from the catalog; a step that fails ends the job.
+    """
+    rows = []
+    for name in tables.reset_warehouse(spark, database):
+        table = tables.read_table(spark, database, name)
+        columns = [f"{f.name} {f.dataType.simpleString()}" for f in table.schema.fields]
+        spec = schemas.SPECS.get(name)
+        bucketed = spec is not None and tables.existing_buckets(spark, database, spec) is not None
+        rows.append((name, columns, spec.distribute_by if bucketed else None, spec.sort_by if spec else None, table.count()))
+    return spark.createDataFrame(rows, "table_name string, column_list array<string>, distributed_by string, sorted_by string, row_count bigint")
+
+
+def star_rebuild_timing(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Rebuild the star as :func:`load_star_from_landed` does and tell how long each table took, in order."""
+    steps = load_star(*_inputs(spark, data_dir), database)
+    for s in steps:
+        if s["status"] == "failed":
+            raise s["error"]
+    rows = [(i, s["step"], s["rows_written"], s["seconds"]) for i, s in enumerate(steps, 1)]
+    return spark.createDataFrame(rows, "position int, table_name string, row_count bigint, seconds double")
+
+
 def store_star_with_layout(
     spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE, buckets: int | None = None
 ) -> DataFrame:

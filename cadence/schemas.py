@@ -7,7 +7,7 @@ column it is co-located on, if any, and the column it is sorted by).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -32,6 +32,12 @@ class TableSpec:
         return [f.name for f in self.schema.fields]
 
 
+def with_scale(spec: TableSpec, scale: int) -> TableSpec:
+    """The same table with ``scale`` fraction digits in its numeric columns."""
+    fields = [T.StructField(f.name, T.DecimalType(18, scale) if f.dataType == NUMERIC else f.dataType) for f in spec.schema.fields]
+    return replace(spec, schema=T.StructType(fields))
+
+
 def _struct(*cols: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in cols])
 

@@ -22,6 +22,11 @@ def _files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     )
 
 
+def count_files(spark: SparkSession, path: str, pattern: str = "*.json") -> int:
+    """The number of files under ``path`` that aren't empty; their contents are not read."""
+    return _files(spark, path, pattern).select("path").count()
+
+
 def relative_path(path_col: Column, root: str) -> Column:
     """A file URI as a path relative to ``root`` (unchanged when outside it)."""
     prefix = root[len("file:"):] if root.startswith("file:") else root

@@ -292,7 +292,7 @@ def test_etl_from_nested_files_then_reset(spark, scratch_dir):
     for i, s in enumerate(SONGS[:3]):
         _write(f"{songs}/A/B/C/TR{i}.json", json.dumps(s, indent=4) + "\n")
     _write(f"{songs}/A/B/D/TR34.json", json.dumps(SONGS[3], indent=4) + "\n" + json.dumps(SONGS[4], indent=4) + "\n")
-    steps = ingest.run_etl_from_files(spark, logs, songs, PATHS, database="files_db", raise_on_failure=True)
+    steps = ingest.run_etl_from_files(spark, logs, songs, PATHS, database="files_db")
     assert all(r.status == "ok" for r in steps.collect())
     want = {"staging_events": 8, "staging_songs": 5, "songplays": 4, "users": 4, "songs": 4, "artists": 3, "time": 3}
     assert {t: spark.table(f"files_db.{t}").count() for t in want} == want

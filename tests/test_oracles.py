@@ -53,6 +53,9 @@ CASES = [
     (reports.case_insensitive_match_candidates, reports.CASE_INSENSITIVE_MATCH_CANDIDATES_SQL),
     (reports.catalog_title_collisions, reports.CATALOG_TITLE_COLLISIONS_SQL),
     (reports.artist_name_conflicts, reports.ARTIST_NAME_CONFLICTS_SQL),
+    (reports.similar_song_matches, reports.SIMILAR_SONG_MATCHES_SQL),
+    (reports.concurrent_streams, reports.CONCURRENT_STREAMS_SQL),
+    (reports.upgrade_funnel, reports.UPGRADE_FUNNEL_SQL),
 ]
 
 # Builders whose NOT NULL check rejects the odd tables (plays with a null user id).

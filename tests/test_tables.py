@@ -42,11 +42,11 @@ def test_etl_run_twice_doubles_tables_with_unique_ids(spark):
 
 
 def test_etl_stops_at_the_first_failed_load(spark):
-    steps = [tuple(r) for r in ingest.run_etl(spark, oracle.data_dir("sf0.01"), database="etl_fail").collect()]
+    steps = [tuple(r) for r in ingest.run_etl(spark, oracle.data_dir("sf0.01"), database="etl_fail", on_failure="report").collect()]
     assert steps[0] == ("load_events", "failed", 0)
     assert all(s[1] == "skipped" for s in steps[1:])
     with pytest.raises(Exception, match="load_events"):
-        ingest.run_etl(spark, oracle.data_dir("sf0.01"), database="etl_fail", raise_on_failure=True)
+        ingest.run_etl(spark, oracle.data_dir("sf0.01"), database="etl_fail")
 
 
 def test_new_deliveries_pick_first_copies_after_checkpoint(spark):
