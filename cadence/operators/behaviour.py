@@ -102,3 +102,41 @@ def missing_events(parts: Sequence[DataFrame], chunk: int = 1024) -> DataFrame:
     )
     missing = F.col("last_item") + 1 - F.col("found")
     return sessions.select("session_id", "last_item", "found", missing.alias("missing"), "first_missing").where("missing > 0")
+
+
+def song_skip_rates(log: DataFrame) -> DataFrame:
+    """(song, artist, plays, skipped, heard_share): how songs ended, judged by when the session's next song started.
+
+    Songs started in the same second are not followed by each other. The last
+    songs of a session are left out, as nobody knows how they ended.
+    """
+    second = F.expr("ts div 1000").alias("at")
+    starts = log.where(is_play() & known() & F.col("sessionId").isNotNull()).select("userId", "sessionId", second, "song", "artist", "length")
+    moments = starts.select("userId", "sessionId", "at").distinct().withColumn("_back", -F.col("at")).withColumn("_chunk", F.floor(F.col("_back") / 3600))
+    stops = sequences.previous_row(moments, ["userId", "sessionId"], ["_back"], ["at"], "_chunk", "_next")
+    stops = stops.where(F.col("_next").isNotNull()).select("userId", "sessionId", "at", (F.col("_next.at") - F.col("at")).alias("heard"))
+    finite = (F.col("length") > 0) & (F.col("length") < float("inf"))  # NaN is greater than any number
+    plays = starts.where(F.col("song").isNotNull() & F.col("artist").isNotNull() & finite)
+    plays = plays.groupBy("userId", "sessionId", "at", "song", "artist").agg(F.max("length").alias("length"))
+    return plays.join(stops, ["userId", "sessionId", "at"]).groupBy("song", "artist").agg(
+        F.count(F.lit(1)).alias("plays"), F.count_if(F.col("heard") < F.col("length")).alias("skipped"),
+        F.avg(F.least(F.col("heard") / F.col("length"), F.lit(1.0))).alias("heard_share"),
+    )
+
+
+#: The pages on which listeners say what they think of a song, and what is counted for each.
+FEEDBACK_PAGES = {"Thumbs Up": "likes", "Thumbs Down": "dislikes", "Add to Playlist": "playlist_adds"}
+
+
+def song_feedback(log: DataFrame) -> DataFrame:
+    """(song, artist, likes, dislikes, playlist_adds, listeners): feedback counts for the song last started in its session."""
+    rows = log.where(known() & F.col("sessionId").isNotNull())
+    # Of songs that start together the last one in the session counts; nulls are least.
+    plays = rows.where(is_play()).groupBy("userId", "sessionId", "ts").agg(F.max(F.struct("itemInSession", "song", "artist")).alias("played"))
+    feedback = rows.where(F.col("page").isin(*FEEDBACK_PAGES)).distinct().select("userId", "sessionId", "ts", "page")
+    both = plays.unionByName(feedback, allowMissingColumns=True).withColumn("_chunk", F.floor(F.col("ts") / HOUR_MS)).withColumn("_late", F.col("page").isNotNull())
+    told = sequences.last_value(both, ["userId", "sessionId"], ["ts", "_late"], "played", "_chunk", "last")
+    told = told.where(F.col("page").isNotNull() & F.col("last.song").isNotNull() & F.col("last.artist").isNotNull())
+    return told.groupBy("last.song", "last.artist").agg(
+        *[F.count_if(F.col("page") == page).alias(name) for page, name in FEEDBACK_PAGES.items()], F.count_distinct("userId").alias("listeners")
+    )

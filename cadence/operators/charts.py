@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions import text, timefmt
-from cadence.operators import ranking, similarity, star
+from cadence.operators import graph, ranking, similarity, star
 from cadence.operators.activity import is_play, known_user_id
 
 
@@ -140,6 +140,35 @@ def case_insensitive_match_candidates(log: DataFrame, catalog: DataFrame) -> Dat
     return pairs.join(songs, ["_ns", "_na"]).select("song", "artist", "song_id", "plays")
 
 
+def artist_payout_shares(fact: DataFrame) -> DataFrame:
+    """(month, artist_id, plays, listeners, pool_share, user_share) of paid plays.
+
+    ``pool_share`` divides a month's income by plays. For ``user_share`` each
+    subscriber's equal part of it is divided by their own plays.
+    """
+    paid = fact.where((F.col("level") == "paid") & F.col("user_id").isNotNull())
+    # A song held under two ids gives two facts, but was played once.
+    plays = paid.select("start_time", "user_id", "session_id", "artist_id").distinct()
+    month = F.trunc("start_time", "month").alias("month")
+    own = plays.groupBy(month, "user_id", "artist_id").agg(F.count(F.lit(1)).alias("n"))
+    users = own.groupBy("month", "user_id").agg(F.sum("n").alias("user_plays"))
+    months = users.groupBy("month").agg(F.sum("user_plays").alias("month_plays"), F.count(F.lit(1)).alias("users"))
+    artists = own.join(users, ["month", "user_id"]).groupBy("month", "artist_id").agg(
+        F.sum("n").alias("plays"), F.count(F.lit(1)).alias("listeners"), F.sum(F.col("n") / F.col("user_plays")).alias("parts")
+    )
+    return artists.join(months, "month").select(
+        "month", "artist_id", "plays", "listeners", (F.col("plays") / F.col("month_plays")).alias("pool_share"), (F.col("parts") / F.col("users")).alias("user_share")
+    )
+
+
+def master_songs(catalog: DataFrame) -> DataFrame:
+    """(song_id, master_id): the least id of the songs that share title and artist name with it, also through others."""
+    names = catalog.where(F.col("title").isNotNull() & F.col("artist_name").isNotNull())
+    shared = graph.incidence_components(names.select(F.struct("title", "artist_name").alias("s"), F.col("song_id").alias("v")).distinct())
+    every = catalog.select("song_id").distinct()
+    return every.join(shared.withColumnRenamed("v", "song_id"), "song_id", "left").select("song_id", F.coalesce("component", "song_id").alias("master_id"))
+
+
 def catalog_title_collisions(catalog: DataFrame) -> DataFrame:
     pairs = catalog.where(F.col("title").isNotNull() & F.col("artist_name").isNotNull()).select(
         "title", "artist_name", "song_id"

@@ -47,6 +47,18 @@ def previous_row(
     return joined.withColumn(out, F.coalesce(F.col(out), F.col("_carried"))).drop("_carried")
 
 
+def last_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, chunk: str, out: str) -> DataFrame:
+    """Add ``out``: the last non-null ``value`` per key up to and including each row, in ``order``."""
+    inner = Window.partitionBy(*keys, chunk).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
+    within = df.withColumn("_within", F.last(value, ignorenulls=True).over(inner))
+    ends = df.where(F.col(value).isNotNull()).groupBy(*keys, chunk).agg(F.max_by(value, F.struct(*_cols(order))).alias("_end"))
+    # Every chunk gets the last value of those before it, also if it has none itself.
+    chunks = df.select(*keys, chunk).distinct().join(ends, [*keys, chunk], "left")
+    before = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = chunks.select(*keys, chunk, F.last("_end", ignorenulls=True).over(before).alias("_earlier"))
+    return within.join(earlier, [*keys, chunk], "left").withColumn(out, F.coalesce("_within", "_earlier")).drop("_within", "_earlier")
+
+
 def running_sum(
     df: DataFrame,
     keys: Sequence[str],

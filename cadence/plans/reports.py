@@ -678,3 +678,49 @@ UNION ALL SELECT 3, 'Submit Upgrade', count(*), count(*) / nullif((SELECT count(
 def upgrade_funnel(spark: SparkSession, data_dir: str, pages: tuple[str, ...] = UPGRADE_PAGES) -> DataFrame:
     """How many users go on from an advert to buying a subscription, and how long they take."""
     return behaviour.funnel(_log(spark, data_dir), pages)
+
+
+SONG_SKIP_RATES_SQL = f"""
+WITH s AS (SELECT userId, sessionId, ts // 1000 AS t, song, artist, length FROM listen_log WHERE {_PLAY} AND {_KNOWN} AND sessionId IS NOT NULL),
+m AS (SELECT userId, sessionId, t, lead(t) OVER (PARTITION BY userId, sessionId ORDER BY t) - t AS heard FROM (SELECT DISTINCT userId, sessionId, t FROM s)),
+p AS (SELECT userId, sessionId, t, song, artist, max(length) AS length FROM s
+      WHERE song IS NOT NULL AND artist IS NOT NULL AND length > 0 AND isfinite(length) GROUP BY ALL)
+SELECT song, artist, count(*) AS plays, count(*) FILTER (WHERE heard < length) AS skipped, avg(least(heard / length, 1)) AS heard_share
+FROM p JOIN m USING (userId, sessionId, t) WHERE heard IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often listeners skip each song, and how much of it they hear."""
+    return behaviour.song_skip_rates(_log(spark, data_dir))
+
+
+SONG_FEEDBACK_SQL = f"""
+WITH p AS (SELECT userId, sessionId, ts, song, artist FROM listen_log WHERE {_PLAY} AND {_KNOWN} AND sessionId IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY userId, sessionId, ts ORDER BY itemInSession DESC NULLS LAST, song DESC NULLS LAST, artist DESC NULLS LAST) = 1),
+f AS (SELECT DISTINCT * FROM listen_log WHERE page IN ('Thumbs Up', 'Thumbs Down', 'Add to Playlist') AND {_KNOWN} AND sessionId IS NOT NULL),
+j AS (SELECT f.userId AS u, f.page, p.song, p.artist FROM f ASOF JOIN p ON f.userId = p.userId AND f.sessionId = p.sessionId AND f.ts >= p.ts)
+SELECT song, artist, count(*) FILTER (WHERE page = 'Thumbs Up') AS likes, count(*) FILTER (WHERE page = 'Thumbs Down') AS dislikes,
+    count(*) FILTER (WHERE page = 'Add to Playlist') AS playlist_adds, count(DISTINCT u) AS listeners
+FROM j WHERE song IS NOT NULL AND artist IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def song_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which songs listeners like, dislike or add to playlists."""
+    return behaviour.song_feedback(_log(spark, data_dir))
+
+
+ARTIST_PAYOUT_SHARES_SQL = f"""
+WITH p AS (SELECT DISTINCT start_time, user_id, session_id, artist_id FROM ({SONGPLAY_ROWS_SQL}) f WHERE level = 'paid' AND user_id IS NOT NULL),
+o AS (SELECT CAST(date_trunc('month', start_time) AS DATE) AS month, user_id, artist_id, count(*) AS n FROM p GROUP BY ALL),
+w AS (SELECT *, sum(n) OVER (PARTITION BY month, user_id) AS un, sum(n) OVER (PARTITION BY month) AS mn FROM o),
+m AS (SELECT month, count(DISTINCT user_id) AS users FROM o GROUP BY 1)
+SELECT month, artist_id, CAST(sum(n) AS BIGINT) AS plays, count(*) AS listeners, sum(n) / any_value(mn) AS pool_share, sum(n / un) / any_value(users) AS user_share
+FROM w JOIN m USING (month) GROUP BY 1, 2
+"""
+
+
+def artist_payout_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's subscription income split among artists by all paid plays, and by each subscriber's own."""
+    return charts.artist_payout_shares(_fact(spark, data_dir)[0])

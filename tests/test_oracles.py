@@ -56,6 +56,9 @@ CASES = [
     (reports.similar_song_matches, reports.SIMILAR_SONG_MATCHES_SQL),
     (reports.concurrent_streams, reports.CONCURRENT_STREAMS_SQL),
     (reports.upgrade_funnel, reports.UPGRADE_FUNNEL_SQL),
+    (reports.song_skip_rates, reports.SONG_SKIP_RATES_SQL),
+    (reports.song_feedback, reports.SONG_FEEDBACK_SQL),
+    (reports.artist_payout_shares, reports.ARTIST_PAYOUT_SHARES_SQL),
 ]
 
 # Builders whose NOT NULL check rejects the odd tables (plays with a null user id).

@@ -151,3 +151,35 @@ def test_lost_events_equal_a_plain_search(spark, scale):
     want = {s: (max(own), len(own), min(set(range(max(own))) - own)) for s, own in seen.items() if len(own) <= max(own)}
     got = {r.session_id: (r.last_item, r.found, r.first_missing) for r in ingest.lost_event_report(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_retracted_files_leave_the_star_of_the_other_files(spark, scale):
+    folder, database = oracle.data_dir(scale), f"retract_{scale.replace('.', '_')}"
+    log, catalog, arrivals = (read(spark, folder) for read in (landed.listen_log, landed.song_catalog, landed.file_arrivals))
+    upkeep.refresh_star_on(spark, database, log.limit(0), catalog.limit(0), log, catalog)
+    tables.replace_rows(log, database, "listen_log")
+    tables.replace_rows(catalog, database, "song_catalog")
+    ids = {tuple(r)[1:]: r.songplay_id for r in spark.table(f"{database}.songplays").collect()}
+    files = arrivals.groupBy("file_path").count().where("count > 1")
+    oracle.assert_same(upkeep.retract_files(spark, database, files), upkeep.RETRACTED_FACTS_SQL, folder)
+    after, _ = stored(spark, database)
+    assert all(ids[tuple(r)[1:]] == r.songplay_id for r in spark.table(f"{database}.songplays").collect())
+    assert upkeep.retract_files(spark, database, files).isEmpty() and stored(spark, database)[0] == after
+    again = database + "_again"
+    rest = [spark.table(f"{database}.{t}") for t in ("listen_log", "song_catalog")]
+    upkeep.refresh_star_on(spark, again, log.limit(0), catalog.limit(0), *rest)
+    assert stored(spark, again)[0] == after
+
+
+def test_songs_under_several_ids_are_merged_through_chains(spark, tmp_path):
+    songs = [("S3", "Blue", "Ana"), ("S2", "Blue", "Ana"), ("S2", "Azul", "Ana"), ("S1", "Azul", "Ana"), ("S4", None, "Ana"), ("S5", None, "Ana"), ("S6", "Red", "Cy"), ("S6", "Red", "Cy")]
+    rows = [(s, t, n, "A" + s, 2000, 10.0) for s, t, n in songs]
+    spark.createDataFrame(rows, "song_id string, title string, artist_name string, artist_id string, year long, duration double").write.parquet(f"{tmp_path}/song_catalog.parquet")
+    plays = [("Blue", 1000, "1"), ("Blue", 1000, "1"), ("Azul", 1000, "1"), ("Blue", 5000, "2"), ("Blue", 6000, None), ("Red", 1000, "1")]
+    rows = [("NextSong", s, "Cy" if s == "Red" else "Ana", t, u, "free", 1, "x", "y") for s, t, u in plays]
+    spark.createDataFrame(rows, "page string, song string, artist string, ts long, userId string, level string, sessionId long, location string, userAgent string").write.parquet(f"{tmp_path}/listen_log.parquet")
+    got = {tuple(r) for r in upkeep.merge_duplicate_songs(spark, str(tmp_path), "merge_db").collect()}
+    assert got == {("S1", "S1", 3, 1, 2), ("S2", "S1", 3, 2, 2), ("S3", "S1", 3, 2, 2), ("S4", "S4", 1, 0, 0), ("S5", "S5", 1, 0, 0), ("S6", "S6", 1, 1, 1)}
+    assert sorted(r.song_id for r in spark.table("merge_db.songplays").collect()) == ["S1", "S1", "S6"]
+    assert {r.song_id for r in spark.table("merge_db.songs").collect()} == {"S1", "S4", "S5", "S6"}
