@@ -47,10 +47,14 @@ SECRET_NAMES = ("password", "passwd", "pwd", "passphrase", "token", "secret", "a
 PUBLIC_NAMES = ("isbn", "issn", "doi", "version", "sha1", "sha256", "md5", "commit", "serial", "model", "part", "ref", "http", "https", "www")
 
 #: The name of a secret with what precedes it in its word, and a sign of assignment.
-_ASSIGN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]*?(?<![A-Za-z])(?i:" + "|".join(SECRET_NAMES) + r")[\"']?\s*+[=:]\s*+"
+#: The name may follow a lower-case letter if it starts with a capital, as in userPassword.
+_ASSIGN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]*?(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:" + "|".join(SECRET_NAMES) + r")[\"']?\s*+[=:]\s*+"
 #: What is assigned: all between quotes, or all up to a space without the punctuation that ends it.
 ASSIGNED = _ASSIGN + r"""(?:"[^"\r\n]++(?=")|'[^'\r\n]++(?=')|["']?[^\s"]*[^\s"'.,;)\]}])"""
 
+#: Matches gathered at a time.
+GROUP = 256
+
 
 def find_all(text: Column, pattern: str) -> Column:
     """Array of (start, end, value, before, after) of a pattern's matches; positions in characters, with the text between the matches."""
@@ -66,7 +70,15 @@ def find_all(text: Column, pattern: str) -> Column:
     # One value fewer than there are gaps: the last pair has none.
     pairs = F.arrays_zip(gaps.alias("gap"), F.slice(gaps, 2, F.greatest(F.size(gaps), F.lit(1))).alias("next"), values.alias("value"))
     pairs = F.filter(pairs, lambda p: p["value"].isNotNull())
-    return F.aggregate(pairs, start, step, lambda s: s["found"])
+
+    def add(state: Column, some: Column) -> Column:
+        more = F.aggregate(some, F.struct(state["at"].alias("at"), start["found"].alias("found")), step)
+        return F.transform(F.array(more), lambda m: F.struct(m["at"].alias("at"), F.concat(state["found"], F.array(m["found"])).alias("found")))[0]
+
+    # An array is copied for each match that is added to it, so the matches of long texts are gathered in groups first.
+    groups = lambda all_pairs: F.transform(F.sequence(F.lit(0), F.floor(F.size(all_pairs) / GROUP).cast("int")), lambda i: F.slice(all_pairs, i * GROUP + 1, F.lit(GROUP)))
+    none = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<array<struct<start:int,end:int,value:string,before:string,after:string>>>)").alias("found"))
+    return F.transform(F.array(pairs), lambda p: F.when(F.size(p) <= GROUP, F.aggregate(p, start, step)["found"]).otherwise(F.aggregate(groups(p), none, add, lambda s: F.flatten(s["found"]))))[0]
 
 
 def _kept(kind: str, text: Column, likely: Column, pattern: str, valid) -> Column:
@@ -104,16 +116,12 @@ def _candidates(text: Column) -> Column:
     return F.transform(F.when(named, find_all(text, f"{ASSIGNED}|{WORD}")).otherwise(find_all(text, WORD)), word)
 
 
-def _apart(m: Column) -> Column:
-    """A candidate that ends where the next span of a fixed pattern begins."""
-    inside = F.filter("base", lambda b: (b["start"] > m["start"]) & (b["start"] < m["end"]))
-    return F.when(m["assigned"], m.withField("end", F.coalesce(F.array_min(inside)["start"], m["end"]))).otherwise(m)
-
-
 def _votes(m: Column) -> Column:
     """What the labelers say of a word: 1 secret, 0 not, -1 no opinion; one character each, as 'a' (-1), 'n' or 'y'.
 
-    The look of a word that is assigned to the name of a secret says nothing against it.
+    The look of a word that is assigned to the name of a secret says nothing
+    against it, unless a sentence goes on there, as in "The secret: never give
+    up": then nothing is assigned.
     """
     value, before = m["value"], F.lower(m["before"])
     named = lambda names: before.rlike(r"(?:^|[^a-z])(?:" + "|".join(names) + r")[\"']?\s*(?:[=:]|is)?\s*[\"']?$")
@@ -126,7 +134,8 @@ def _votes(m: Column) -> Column:
         F.when(named(SECRET_NAMES), "y").when(named(PUBLIC_NAMES), "n").otherwise("a"),
         say(before.rlike(r"[=:]\s*[\"']?$")),
     )
-    return F.when(m["assigned"], F.concat(F.translate(looks, "n", "a"), F.lit("yy"))).otherwise(F.concat(looks, told))
+    prose = value.rlike(r"^\p{L}+$") & before.rlike(r":\s+$") & (m["after"] == " ")
+    return F.when(m["assigned"] & prose, "nnan").when(m["assigned"], F.concat(F.translate(looks, "n", "a"), F.lit("yy"))).otherwise(F.concat(looks, told))
 
 
 def _features(m: Column) -> Column:
@@ -180,15 +189,18 @@ def _number(values: dict[str, float], key: Column) -> Column:
 def find_private(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, base, spans) of every row: arrays of (start, kind, end), kind as a place in KINDS, in order of start and kind.
 
-    ``base`` has the spans of fixed patterns; ``spans`` also has the secrets,
-    which never overlap those. Null and empty texts have none; repeated rows
+    ``base`` has the spans of fixed patterns; ``spans`` also has the secrets.
+    What is assigned to the name of a secret is one up to its end, also if it
+    holds such a span; other secrets never overlap those. Null and empty texts have none; repeated rows
     are judged each. Without any candidate word there is nothing to learn from
     and no secret.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     source = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    clear = lambda m: (m["assigned"] | m["value"].rlike("[A-Za-z]")) & ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
-    words = F.transform(F.filter(F.transform("words", _apart), clear), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), m["assigned"].alias("assigned"), _votes(m).alias("votes"), _features(m).alias("features")))
+    within = lambda m: F.exists("base", lambda b: (b["start"] <= m["start"]) & (m["end"] <= b["end"]))
+    touched = lambda m: F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
+    clear = lambda m: F.when(m["assigned"], ~within(m)).otherwise(m["value"].rlike("[A-Za-z]") & ~touched(m))
+    words = F.transform(F.filter("words", clear), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), m["assigned"].alias("assigned"), _votes(m).alias("votes"), _features(m).alias("features")))
     found = (
         source.select("doc_id", pattern_spans(F.col("text")).alias("base"), _candidates(F.col("text")).alias("words"))
         .select("doc_id", "base", words.alias("words"))

@@ -179,7 +179,9 @@ def test_whatever_is_assigned_to_the_name_of_a_secret_is_found(spark):
     # Made-up passwords.
     texts = {
         "password=hunter2": "password=[SECRET]", "The password: correct-horse-battery, he said.": "The password: [SECRET], he said.", "DB2_primary_PASSWORD = 'two words' ok": "DB2_primary_PASSWORD = '[SECRET]' ok",
-        '{"pwd":"1234","n":1}': '{"pwd":"[SECRET]","n":1}', "token:é!x,a@b.com": "token:[SECRET][EMAIL]", "passwd=" + "p!" * 50_000: "passwd=[SECRET]",
+        '{"pwd":"1234","n":1}': '{"pwd":"[SECRET]","n":1}', "token:é!x,a@b.com": "token:[SECRET]", "password=ab:me@host.com/rest-of-secret9 x": "password=[SECRET] x", "pwd=a@b.com": "pwd=[EMAIL]",
+        "userPassword=hunter2": "userPassword=[SECRET]", "clientSecret: abc": "clientSecret: [SECRET]", "accessToken = 'xyz zzz'": "accessToken = '[SECRET]'",
+        **{t: t for t in ("Token: a unit of text", "The secret: never give up.", "Auth: required for all staff.", "Bearer: the person who")}, "passwd=" + "p!" * 50_000: "passwd=[SECRET]",
         "secret=9f8e7d6c5b4a39281706!z": "secret=[SECRET]", 'password=""': 'password=""', "The author: hunter2, a tokenizer: none": "The author: hunter2, a tokenizer: none",
     }
     for some in (list(texts), list(texts)[:1], [*texts, *(f"see part{i}-of-the-list{i} there" for i in range(500))]):
@@ -188,6 +190,15 @@ def test_whatever_is_assigned_to_the_name_of_a_secret_is_found(spark):
         assert got == {t: texts.get(t, t) for t in some}
 
 
+def test_a_text_with_very_many_matches(spark):
+    # Made-up addresses.
+    names = [f"é{i}: user{i}@host{i}.example" for i in range(20_000)]
+    text = ", ".join(names)
+    got = private.find_private(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    want = [m.span() for m in re.finditer(r"user\d+@host\d+\.example", text)]
+    assert [(s.start, s.end) for s in got.base] == want
+
+
 def test_personal_data_equals_the_plain_patterns(spark):
     # Made-up addresses, numbers and secrets.
     text = "😀 a@b.com_x@y.zz 1.2.3.4.5.6.7.8 256.1.1.1 +1 (555) 555-0100 or 4111 1111-1111 1111 or 4111--1111 or " + "1" * 20_000 + ' token = "9f8e7d6c5b4a39281706" end'
