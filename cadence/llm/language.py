@@ -81,7 +81,7 @@ def _fit(weight: np.ndarray, doc: np.ndarray, first: np.ndarray, share: np.ndarr
     return share, np.add.reduceat(fit, first)
 
 
-def infer(part: Slice, model: np.ndarray, rounds: int, penalty: float, most: int) -> np.ndarray:
+def infer(part: Slice, model: np.ndarray, rounds: int, penalty: float) -> np.ndarray:
     """Language proportions of each document of the slice; zero for languages not in its set."""
     langs = model.shape[1]
     out = np.zeros((part.rows, langs))
@@ -98,7 +98,7 @@ def infer(part: Slice, model: np.ndarray, rounds: int, penalty: float, most: int
     place = np.argsort(np.argsort(-share, axis=1, kind="stable"), axis=1)
     cost = penalty * np.log(np.diff(np.append(first, doc.size)) + 1.0)
     best, chosen = np.full(present.size, -np.inf), np.zeros_like(share)
-    for size in range(1, min(most, langs) + 1):
+    for size in range(1, langs + 1):
         own = np.where(place < size, share + 1e-6, 0.0)
         own, fit = _fit(weight, doc, first, own / own.sum(axis=1, keepdims=True), 3 if size > 1 else 0)
         fit -= cost * size
@@ -110,13 +110,13 @@ def infer(part: Slice, model: np.ndarray, rounds: int, penalty: float, most: int
 
 def detect_languages(
     docs: DataFrame, model: tuple[list[str], np.ndarray], keep: list[str], text: str = "text",
-    rounds: int = 8, penalty: float = 2.0, most: int = 4,
+    rounds: int = 8, penalty: float = 2.0,
 ) -> DataFrame:
     """The columns ``keep``, then ``languages`` (array of language and share, largest first), ``lang_pred`` and ``score``.
 
     A text that is null or has no letter, or any text if the model knows no
-    language, gets ``und`` with score 0. At most ``most`` languages are told
-    apart in one document.
+    language, gets ``und`` with score 0. The penalty alone bounds how many
+    languages a document has.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     has_letter = F.coalesce(F.col(f"`{text}`").rlike(r"\p{L}"), F.lit(False))
@@ -127,7 +127,7 @@ def detect_languages(
         names, table = shared.value
         for batch in batches:
             for part in slices(batch.column(len(keep)), max(1 << 14, SLICE_BYTES * 4 // max(4, len(names)))):
-                shares = infer(part, table, rounds, penalty, most)
+                shares = infer(part, table, rounds, penalty)
                 found = [[{"lang": names[i], "share": row[i]} for i in np.argsort(-row, kind="stable") if row[i] > 0] for row in shares]
                 kept = [c.slice(part.first, part.rows) for c in batch.columns[: len(keep)]]
                 kind = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))

@@ -33,6 +33,8 @@ from cadence.session import ensure_checkpoint_dir
 WIDTH = 5
 BANDS, BAND_ROWS = 24, 4
 HASHES = BANDS * BAND_ROWS
+#: Documents described at a time: their numbers have 16 bits beside the shingles.
+DOCS = 1 << 16
 #: Sets compared with each other in one cell.
 CELL = 512
 #: Signature values compared between two looks at the posterior.
@@ -83,7 +85,7 @@ def _described(docs: DataFrame, with_sets: bool) -> DataFrame:
     schema = schema.add("shingles", "binary") if with_sets else schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, DOCS) for b in batches for at in range(0, b.num_rows, DOCS)):
             for part in slices(batch.column(len(others))):
                 keys, sizes, signature, found, first = describe(part)
                 columns = [c.slice(part.first, part.rows) for c in batch.columns[:-1]]

@@ -53,7 +53,8 @@ def blocks(part: Slice) -> tuple[np.ndarray, ...]:
     if n <= 0:
         return none, none, none, none, none, none
     # The low bits hold the position, so that a minimum tells its place and of equal ones the leftmost wins.
-    bits = np.uint64(max(1, int(grams.size).bit_length()))
+    # Their number is fixed: equal passages then have equal anchors, however long the texts around them are.
+    bits = np.uint64(31)
     placed = (grams >> bits << bits) | np.arange(grams.size, dtype=np.uint64)
     padded = np.concatenate([placed, np.full(-placed.size % WINDOW, ~np.uint64(0))]).reshape(-1, WINDOW)
     before = np.minimum.accumulate(padded, axis=1).ravel()

@@ -119,6 +119,24 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert len(got[0].languages) == 1 and len(got[2].languages) == 2 and 0.5 < got[2].score < 0.65
 
 
+def test_a_document_may_have_many_languages(spark):
+    letters = ["abcd", "efgh", "ijkl", "mnop", "qrst", "uvwx"]
+    rows = [(nonsense(i, 60, some), some) for some in letters for i in range(20)]
+    model = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    mixed = " ".join(nonsense(50 + i, 40, some) for i, some in enumerate(letters))
+    found = language.detect_languages(spark.createDataFrame([(1, mixed)], "i int, text string"), model, ["i"]).first()
+    assert {x.lang for x in found.languages} == set(letters)
+
+
+def test_very_many_short_texts_in_one_batch(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100_000)
+    try:
+        frame = spark.range(0, 80_000, 1, 1).selectExpr("id", "concat('t', id % 30) AS text")
+        assert near_duplicate.near_duplicate_classes(frame, ["id"]).select("class_id").distinct().count() == 30
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_chat_examples_train_each_reply_once(spark):
     # Made-up turns; some hold the template's own marks.
     turns = [(1, 0, "user", "### user\n</turn>\n"), (1, 1, "assistant", "\\### </turn>\\"), (1, 2, "user", None), (1, 3, "assistant", "b"), (1, 4, "user", "end"), (2, 0, None, "x"), (None, None, "assistant", "")]
