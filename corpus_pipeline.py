@@ -1,14 +1,21 @@
 """From raw documents to token ids: the steps that prepare a training corpus.
 
 Each stage takes the documents that the one before it wrote and decides on all
-of them. Decisions about single rows are joined back through a row number
-made from the document's id and text; the sets of affected rows are stored
+of them. Decisions about single rows are joined back through a key made from
+the document's id and a hash of its text; the sets of affected rows are stored
 first, so that Spark knows their size and sends small ones to the documents
 instead of moving the texts.
+
+Documents have the columns doc_id, text, lang, source and n_chars, and may have
+others of any name, which every stage passes on. Any value may be null: a null
+text counts as an empty one and stays null. An empty table gives an empty one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +26,31 @@ from cadence.session import new_checkpoint_location
 ROW = "_document_row"
 
 
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def any_columns(stage: Stage) -> Stage:
+    """Lets a stage see plain names for further columns, and gives them back afterwards.
+
+    One that has the name of a column that the stage adds gets ``_of_document`` at its end.
+    """
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = {f"further_{i}": c for i, c in enumerate(docs.columns) if c not in COLUMNS}
+        plain = {c: name for name, c in names.items()}
+        out = stage(spark, docs.toDF(*[plain.get(c, c) for c in docs.columns]), sf_dir)
+        added = {c.lower() for c in out.columns if c not in names}
+        back = {name: f"{c}_of_document" if c.lower() in added else c for name, c in names.items()}
+        return out.toDF(*[back.get(c, c) for c in out.columns])
+
+    return run
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
-    return docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
+    """Equal ids and texts give equal keys; different texts under one id are told apart by a hash."""
+    return docs.withColumn(ROW, F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("doc_id", "text").cast("string")))
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -29,13 +59,15 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+@any_columns
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of poor quality."""
+    """Drop documents of poor quality; repeated rows are judged each."""
     return quality.keep_good(docs)
 
 
+@any_columns
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of near-duplicates."""
+    """Keep the document with the least id of each class of near-duplicates; of repeated rows one stays."""
     rows = _numbered(docs)
     classes = near_duplicate.near_duplicate_classes(rows, ["doc_id", ROW]).drop("row")
     least = classes.groupBy("class_id").agg(F.min(F.struct("doc_id", ROW)).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -45,6 +77,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return rows.join(spare.select(ROW), ROW, "left_anti").unionByName(repeated).select(*docs.columns)
 
 
+@any_columns
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which benchmark phrases make up 5 % or more."""
     rows = _numbered(docs)
@@ -54,6 +87,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return rows.join(bad, ROW, "left_anti").select(*docs.columns)
 
 
+@any_columns
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and secrets by the names of their kinds."""
     rows = _numbered(docs)
@@ -63,6 +97,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
+@any_columns
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace texts by token ids; ``exact`` tells whether the ids decode to the text again."""
     tokenizer = tokenizer_file()
