@@ -1,8 +1,8 @@
 """From raw documents to token ids: the steps that prepare a training corpus.
 
 Each stage takes the documents that the one before it wrote and decides on all
-of them. Decisions about single rows are joined back through a key made from
-the document's id and a hash of its text; the sets of affected rows are stored
+of them. Decisions about single rows are joined back through a row number
+made from the document's id and text; the sets of affected rows are stored
 first, so that Spark knows their size and sends small ones to the documents
 instead of moving the texts.
 
@@ -49,8 +49,8 @@ def any_columns(stage: Stage) -> Stage:
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Equal ids and texts give equal keys; different texts under one id are told apart by a hash."""
-    return docs.withColumn(ROW, F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("doc_id", "text").cast("string")))
+    """Equal ids and texts give equal numbers of 64 bits, which keeps the sets of affected rows small."""
+    return docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
