@@ -103,13 +103,27 @@ def measures(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
 
 
 def _ratios() -> dict[str, Column]:
-    """What is compared between documents; each grows as quality falls, but for word length, which has two sides."""
+    """What is compared between documents; each grows as quality falls, but for word length, which has two sides and is compared by its logarithm."""
     per = lambda a, b: F.col(a) / F.greatest(F.col(b), F.lit(1))
-    return {"word_length": per("word_chars", "n_words"), "symbols": per("n_symbols", "word_chars"), "repeats": per("n_repeat_words", "n_words")}
+    return {
+        "word_length": F.log(per("word_chars", "n_words")), "symbols": per("n_symbols", "word_chars"),
+        "repeats": per("n_repeat_words", "n_words"), "repeated_lines": per("n_dup_lines", "n_words"),
+    }
+
+
+#: The share of a group's documents beyond the outer quantile that tells how far its values usually spread.
+#: Heavy repetition has been rejected before, so that its quantile can lie further out.
+OUTER = {"word_length": 0.1, "symbols": 0.1, "repeats": 0.02, "repeated_lines": 0.02}
+
+#: Least spread that a group is taken to have, so that a uniform source doesn't reject every small departure.
+SLACK = {"word_length": 0.02, "symbols": 0.005, "repeats": 0.02, "repeated_lines": 0.002}
 
 
 def learn_fences(measured: DataFrame, groups: list[str], reach: float, slack: dict[str, float], min_group: int) -> DataFrame:
-    """Bounds per group and for each wider group: level 0 is the full group, the last level the whole corpus."""
+    """Bounds per group and for each wider group: level 0 is the full group, the last level the whole corpus.
+
+    A bound lies ``reach`` times as far from the group's median as its outer quantile.
+    """
     ratios = _ratios()
     sketches = measured.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(r).alias(k) for k, r in ratios.items()]
@@ -126,14 +140,14 @@ def learn_fences(measured: DataFrame, groups: list[str], reach: float, slack: di
     for more in levels[1:]:
         every = every.unionByName(more)
     at = lambda k, q: F.kll_sketch_get_quantile_double(k, F.lit(q))
-    wide = lambda k: F.greatest(at(k, 0.75) - at(k, 0.25), F.lit(float(slack[k])))
-    return every.where(F.col("n") >= min_group).select(
-        "level", *groups, *[(at(k, 0.75) + reach * wide(k)).alias(f"{k}_max") for k in ratios], *[(at(k, 0.25) - reach * wide(k)).alias(f"{k}_min") for k in ("word_length",)]
-    )
 
+    def bound(k: str, side: int) -> Column:
+        outer = at(k, 1 - OUTER[k] if side > 0 else OUTER[k])
+        return at(k, 0.5) + side * reach * F.greatest(side * (outer - at(k, 0.5)), F.lit(float(slack[k])))
 
-#: Least width that a group's middle half is taken to have, so that a uniform source doesn't reject every small departure.
-SLACK = {"word_length": 1.0, "symbols": 0.01, "repeats": 0.05}
+    return every.where(F.col("n") >= min_group).select(
+        "level", *groups, *[bound(k, 1).alias(f"{k}_max") for k in ratios], bound("word_length", -1).alias("word_length_min")
+    )
 
 
 def quality_verdicts(
@@ -144,7 +158,8 @@ def quality_verdicts(
 
     ``base_failed``: fewer than 20 words, or over 30 % of the words in windows
     of 8 words that the text has twice. ``kept``: not so, and no ratio lies
-    beyond ``reach`` times the middle half of its group's values. Null groups
+    ``reach`` times further from its group's median than the group's outer
+    quantile. Null groups
     are groups of their own; repeated rows each get a verdict; a null or empty
     text has no words and so fails.
     """

@@ -64,6 +64,18 @@ def test_fences_follow_each_group(spark):
     assert kept == {r[0] for r in plain + marked}
 
 
+
+def test_word_length_is_judged_on_both_sides_of_what_a_source_is_used_to(spark):
+    def text(seed: int, low: int, high: int) -> str:
+        r = random.Random(seed)
+        return " ".join("".join(r.choice("abcdefgh") for _ in range(r.randint(low, high))) for _ in range(80))
+
+    rows = [(i, text(i, 2, 5), "en", "short") for i in range(120)] + [(i, text(i, 9, 14), "en", "long") for i in range(200, 320)]
+    rows += [(1000, text(1000, 9, 14), "en", "short"), (1001, text(1001, 2, 5), "en", "long")]
+    got = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), ["doc_id"])
+    assert {r.doc_id for r in got.where("not kept").collect()} == {1000, 1001}
+
+
 def test_repeats_equal_a_plain_search(docs, texts):
     data = [(t or "").encode() for t in texts[:10] + texts[12:]]
     seen = Counter(b[i : i + 200] for b in data for i in range(len(b) - 199))
