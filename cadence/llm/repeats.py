@@ -120,19 +120,36 @@ def _blocks_of(docs: DataFrame) -> DataFrame:
     return docs.select("key", "text").mapInArrow(run, "anchor long, name long, key binary, at int, count int, reach int")
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The last column, ``text``, compressed, with its length before it: the joins move hardly anything but texts."""
+    source = docs.select(*docs.columns[:-1], F.length("text").alias("size"), "text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", compression_level=1)
+        for batch in batches:
+            texts = [codec.compress(t.as_buffer(), asbytes=True) for t in batch.columns[-1]]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.binary())], names=batch.schema.names)
+
+    return source.mapInArrow(run, source.schema)
+
+
+def _unpacked(size: pa.Scalar, text: pa.Scalar) -> pa.Buffer:
+    return pa.Codec("zstd").decompress(text.as_buffer(), size.as_py()) if size.as_py() else pa.py_buffer(b"")
+
+
 def _contexts(docs: DataFrame, edges: DataFrame) -> DataFrame:
     """The texts of blocks: edges has key and an array ``blocks`` of (anchor, at, count, alone, wide). Copies of a text may give some twice."""
-    source = docs.join(edges, "key").select("key", "blocks", "text")
+    source = _packed(docs.select("key", "text")).join(edges, "key").select("key", "blocks", "size", "text")
     schema = "anchor long, wide boolean, key binary, at int, alone boolean, context binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
-            for key, found, text in zip(*batch.columns, strict=True):
+            for key, found, size, text in zip(*batch.columns, strict=True):
                 key = key.as_py()
                 if key == last:  # copies follow each other
                     continue
-                last, data, found = key, text.as_buffer(), found.as_py()
+                last, data, found = key, _unpacked(size, text), found.as_py()
                 yield pa.RecordBatch.from_pydict({
                     "anchor": pa.array([b["anchor"] for b in found], pa.int64()), "wide": pa.array([b["wide"] for b in found], pa.bool_()),
                     "key": pa.array([key] * len(found), pa.binary()), "at": pa.array([b["at"] for b in found], pa.int32()), "alone": pa.array([b["alone"] for b in found], pa.bool_()),
@@ -221,9 +238,9 @@ def remove_repeats(docs: DataFrame, keep: list[str], text: str = "text", cell: i
     """
     kept = [f"k{i}" for i in range(len(keep))]
     source = docs.select(*[F.col(f"`{c}`").alias(k) for c, k in zip(keep, kept, strict=True)], F.coalesce(F.col(f"`{text}`").cast("binary"), F.lit(b"")).alias("text"))
-    source = source.withColumn("key", F.unhex(F.md5("text")))
+    source = source.select(*kept, F.unhex(F.md5("text")).alias("key"), "text")
     spans = find_repeats(source.select("key", "text"), cell).distinct().groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    told = source.join(spans, "key", "left").select(*kept, "spans", "text")
+    told = _packed(source).join(spans, "key", "left").select(*kept, "spans", "size", "text")
     schema = T.StructType(told.schema.fields[: len(keep)]).add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
 
     def cut(spans: pa.Scalar, data: pa.Buffer) -> tuple[int, int, int, bytes]:
@@ -241,7 +258,7 @@ def remove_repeats(docs: DataFrame, keep: list[str], text: str = "text", cell: i
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
                 part = batch.slice(i, 500)
-                rows = [cut(s, t.as_buffer()) for s, t in zip(part.column(len(keep)), part.column(len(keep) + 1), strict=True)]
+                rows = [cut(spans, _unpacked(size, text)) for spans, size, text in zip(*part.columns[len(keep) :], strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], *[pa.array([r[j] for r in rows], k) for j, k in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary()))]], names=schema.names)
 
     return told.mapInArrow(run, schema).toDF(*keep, "n_bytes", "n_removed", "n_spans", "kept")
