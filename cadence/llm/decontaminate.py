@@ -8,8 +8,10 @@ terms are, and to search.
 A phrase of the benchmark is searched from its rarest term: each posting of
 that term gives a place where the phrase would begin, and the lists of the
 other terms, shifted by their offsets in the phrase, are intersected from rare
-to common until no place is left or all terms agree. No posting crosses the
-network, because all postings of a document lie together.
+to common until no place is left or all terms agree. A proximity search also
+begins at the rarest term and widens a stretch of words until it holds all
+others. No posting crosses the network, because all postings of a document lie
+together.
 
 The benchmark itself is a query set. Its terms are sent to the tasks in blocks
 of at most ``BLOCK_WORDS`` words; a larger benchmark takes more passes over
@@ -102,6 +104,26 @@ def term_counts(index: DataFrame, size: int) -> np.ndarray:
     return out
 
 
+def _starts(order: np.ndarray, begin: np.ndarray, terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(posting, entry) for each entry whose rarest term a posting holds, about PLACES at a time.
+
+    ``order`` lists the entries by their rarest term, and ``begin`` says where each term's entries begin.
+    """
+    n = begin[terms + 1] - begin[terms]
+    used = np.flatnonzero(n)
+    n = n[used]
+    ends = np.cumsum(n)
+    first = 0
+    while first < n.size:
+        done = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, done + PLACES, side="right")))
+        own = n[first:last]
+        row = np.repeat(used[first:last], own)
+        nth = np.arange(row.size) - np.repeat(np.cumsum(own) - own, own)
+        yield row, order[begin[terms[row]] + nth]
+        first = last
+
+
 class Phrases:
     """Benchmark phrases of at most ``width`` terms, ready to be searched from their rarest term."""
 
@@ -121,23 +143,12 @@ class Phrases:
         self.order = np.argsort(rarest, kind="stable")
         self.begin = np.searchsorted(rarest[self.order], np.arange(counts.size + 1))
 
-    def search(self, terms: np.ndarray, positions: np.ndarray, doc: np.ndarray, base: np.ndarray, total: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def search(self, terms: np.ndarray, place: np.ndarray, base: np.ndarray, total: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(phrase, place) of each occurrence; ``base`` is the place of each document's first word."""
         at = np.full(total, -1, np.int64)
-        place = base[doc] + positions
         at[place] = terms
         owner = np.searchsorted(base, np.arange(total), side="right") - 1
-        n = self.begin[terms + 1] - self.begin[terms]
-        place, terms, n = place[n > 0], terms[n > 0], n[n > 0]
-        ends = np.cumsum(n)
-        first = 0
-        while first < n.size:
-            done = ends[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(ends, done + PLACES, side="right")))
-            own = n[first:last]
-            row = np.repeat(np.arange(first, last), own)
-            nth = np.arange(row.size) - np.repeat(np.cumsum(own) - own, own)
-            phrase = self.order[self.begin[terms[row]] + nth]
+        for row, phrase in _starts(self.order, self.begin, terms):
             start = place[row] - self.offset[phrase, 0]
             end = start + self.size[phrase] - 1
             ok = (start >= 0) & (end < total)
@@ -151,32 +162,57 @@ class Phrases:
                 if not phrase.size:
                     break
             yield phrase, start
-            first = last
-
-
-def nearby(item_terms: list[np.ndarray], span: int, terms: np.ndarray, positions: np.ndarray) -> list[int]:
-    """Items all of whose distinct terms occur within ``span`` consecutive words of one document, in any order."""
-    found = []
-    lists = {int(t): positions[a:b] for t, a, b in zip(*_groups(terms), strict=True)}
-    for item, own in enumerate(item_terms):
-        if not own.size or own.size > span or any(int(t) not in lists for t in own):
-            continue
-        columns = sorted((lists[int(t)] for t in own), key=len)
-        # The last word of a stretch that holds every term is one of the terms: try each posting as the last.
-        for ends in columns:
-            ok = np.ones(ends.size, bool)
-            for other in columns:
-                before = np.searchsorted(other, ends, side="right") - 1
-                ok &= (before >= 0) & (other[before] > ends - span)
-            if ok.any():
-                found.append(item)
-                break
-    return found
-
-
-def _groups(sorted_values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    first = np.flatnonzero(np.r_[True, sorted_values[1:] != sorted_values[:-1]]) if sorted_values.size else np.zeros(0, np.int64)
-    return sorted_values[first], first, np.r_[first[1:], sorted_values.size] if first.size else first
+
+
+class TermSets:
+    """The distinct terms of benchmark items, ready to be searched within ``span`` words from their rarest term.
+
+    Items with more than ``span`` distinct terms can't occur in such a stretch and are left out.
+    """
+
+    def __init__(self, items: list[np.ndarray], span: int, counts: np.ndarray) -> None:
+        sets = [np.unique(x) for x in items]
+        self.span = span
+        self.item = np.array([i for i, x in enumerate(sets) if 0 < x.size <= span], np.int64)
+        ranked = [sets[i][np.argsort(counts[sets[i]], kind="stable")] for i in self.item]
+        self.size = np.array([x.size for x in ranked], np.int64)
+        self.first = _per_row(self.size)[:-1]
+        self.ids = np.concatenate([np.zeros(0, np.int64), *ranked]).astype(np.int64)
+        rarest = self.ids[self.first]
+        self.order = np.argsort(rarest, kind="stable")
+        self.begin = np.searchsorted(rarest[self.order], np.arange(counts.size + 1))
+
+    def search(self, terms: np.ndarray, place: np.ndarray, base: np.ndarray, total: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(set, place) of postings of the rarest term that lie in a stretch with all other terms of the set.
+
+        The stretch ends at the posting at first. A term missing from it moves
+        the end to the term's next posting, as no earlier end can do, until
+        nothing is missing or the stretch has left the posting behind.
+        """
+        postings = np.sort(terms * total + place)
+        bounds = np.append(base, total)
+        for row, found in _starts(self.order, self.begin, terms):
+            start = place[row]
+            doc = np.searchsorted(base, start, side="right") - 1
+            limit = np.minimum(start + self.span, bounds[doc + 1])
+            state = np.stack([found, start, bounds[doc], limit, start])  # the last row is the end of the stretch
+            while state.shape[1]:
+                before = state[4].copy()
+                for rank in range(1, int(self.size[state[0]].max())):
+                    left = np.flatnonzero(self.size[state[0]] > rank)
+                    if not left.size:
+                        break
+                    own, _, low, limit, end = state[:, left]
+                    term = self.ids[self.first[own] + rank] * total
+                    nth = np.searchsorted(postings, term + np.maximum(end - self.span + 1, low))
+                    following = np.where(nth < postings.size, postings[np.minimum(nth, postings.size - 1)] - term, total)
+                    state[4, left] = np.maximum(end, following)
+                    ok = np.ones(state.shape[1], bool)
+                    ok[left] = state[4, left] < limit
+                    state, before = state[:, ok], before[ok]
+                done = state[4] == before
+                yield state[0, done], state[1, done]
+                state = state[:, ~done]
 
 
 def _blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[tuple[list[str], list[np.ndarray]]]:
@@ -254,48 +290,57 @@ def _united(hits: pa.ListArray) -> list[list[int]]:
 
 
 def _search(index: DataFrame, ids: list[str], items: list[np.ndarray], width: int, span: int | None, counts: np.ndarray) -> DataFrame:
-    shared = index.sparkSession.sparkContext.broadcast((ids, Phrases(items, width, counts), [np.unique(x) for x in items]))
+    near = TermSets(items, span, counts) if span else None
+    shared = index.sparkSession.sparkContext.broadcast((ids, Phrases(items, width, counts), near))
     kind = index.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, phrases, distinct = shared.value
+        names, phrases, near = shared.value
         for batch in batches:
             words = batch.column(1).to_numpy()
             first = 0
             while first < len(words):
                 last = max(first + 1, first + int(np.searchsorted(np.cumsum(words[first:]), 400_000, side="right")))
-                yield _search_rows(batch.slice(first, last - first), names, phrases, distinct, span)
+                yield _search_rows(batch.slice(first, last - first), names, phrases, near)
                 first = last
 
     schema = f"id {kind}, n_words long, row long, hits array<array<long>>, items array<string>, near_items array<string>"
     return index.select("id", "n_words", "row", "terms", "positions").mapInArrow(run, schema)
 
 
-def _search_rows(batch: pa.RecordBatch, names: list[str], phrases: Phrases, distinct: list[np.ndarray], span: int | None) -> pa.RecordBatch:
+def _search_rows(batch: pa.RecordBatch, names: list[str], phrases: Phrases, near: TermSets | None) -> pa.RecordBatch:
     rows = batch.num_rows
     base = _per_row(batch.column(1).to_numpy())
     lists = [[np.frombuffer(v.as_buffer(), np.int32) for v in batch.column(c)] for c in (3, 4)]
     doc = np.repeat(np.arange(rows), [x.size for x in lists[0]])
     total = int(base[-1])
     cover = np.zeros(total + 1, np.int64)
-    pairs = [np.zeros((0, 2), np.int64)]
+    phrase_pairs, near_pairs = ([np.zeros((0, 2), np.int64)] for _ in range(2))
     if total:
-        for phrase, start in phrases.search(np.concatenate(lists[0]).astype(np.int64), np.concatenate(lists[1]).astype(np.int64), doc, base[:-1], total):
+        term = np.concatenate(lists[0]).astype(np.int64)
+        place = base[doc] + np.concatenate(lists[1])
+        for phrase, start in phrases.search(term, place, base[:-1], total):
             np.add.at(cover, start, 1)
             np.subtract.at(cover, start + phrases.size[phrase], 1)
-            owner = np.searchsorted(base, start, side="right") - 1
-            pairs.append(np.unique(np.stack([owner, phrases.item[phrase]], 1), axis=0))
+            phrase_pairs.append(_pairs(base, start, phrases.item[phrase]))
+        for found, start in near.search(term, place, base[:-1], total) if near else ():
+            near_pairs.append(_pairs(base, start, near.item[found]))
     start, end, owner = runs(np.cumsum(cover[:-1]) > 0, base)
     hits: list[list] = [[] for _ in range(rows)]
     for s, e, d in zip(start.tolist(), end.tolist(), owner.tolist(), strict=True):
         hits[d].append([s - int(base[d]), e - int(base[d])])
-    items: list[list] = [[] for _ in range(rows)]
-    for d, i in np.unique(np.concatenate(pairs), axis=0).tolist():
-        items[d].append(names[i])
-    near = [[names[i] for i in nearby(distinct, span, t, p)] if span else [] for t, p in zip(*lists, strict=True)]
-    items, near = ([list(dict.fromkeys(x)) for x in each] for each in (items, near))  # several items may have one id
-    text = pa.list_(pa.string())
+    found_items = []
+    for pairs in (phrase_pairs, near_pairs):
+        items: list[list] = [[] for _ in range(rows)]
+        for d, i in np.unique(np.concatenate(pairs), axis=0).tolist():
+            items[d].append(names[i])
+        found_items.append(pa.array([list(dict.fromkeys(x)) for x in items], pa.list_(pa.string())))  # several items may have one id
     return pa.RecordBatch.from_arrays(
-        [batch.column(0), batch.column(1), batch.column(2), pa.array(hits, pa.list_(pa.list_(pa.int64()))), pa.array(items, text), pa.array(near, text)],
+        [batch.column(0), batch.column(1), batch.column(2), pa.array(hits, pa.list_(pa.list_(pa.int64()))), *found_items],
         names=["id", "n_words", "row", "hits", "items", "near_items"],
     )
+
+
+def _pairs(base: np.ndarray, place: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """The distinct (document, item) pairs of matches at ``place``."""
+    return np.unique(np.stack([np.searchsorted(base, place, side="right") - 1, item], 1), axis=0)

@@ -13,6 +13,8 @@ from cadence.session import new_checkpoint_location
 
 TOKENIZER = "byte_bpe_50k.json"
 VOCABULARY_SIZE = 50257
+#: Words within which all distinct words of a benchmark item count as a near match, whatever their order.
+NEAR_SPAN = 100
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,13 +32,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document is benchmark text, and whether that is 5 % or more."""
-    found = decontaminate.find_overlaps(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    """How much of every document is benchmark text, whether that is 5 % or more, and the items that occur with their words in any order."""
+    found = decontaminate.find_overlaps(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), span=NEAR_SPAN)
     n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, run: total + run[1] - run[0])
     return found.withColumn("n_hit", n_hit).select(
         F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("items"), ",").cast("binary"), 256).alias("items_sha256"),
-        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
+        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"), F.array_sort("near_items").alias("near_items"),
     )
 
 

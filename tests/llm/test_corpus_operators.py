@@ -103,6 +103,31 @@ def test_benchmark_phrases_and_near_matches(spark, docs, monkeypatch):
     assert {k: sorted(r["items"]) for k, r in again.items()} == {k: sorted(r["items"]) for k, r in once.items()}
 
 
+def test_phrases_and_near_matches_equal_a_plain_search(spark):
+    r = random.Random(5)
+    few = [f"w{i}" for i in range(14)]
+    rows = [(i, " ".join(r.choice(few[: 4 + i % 11]) for _ in range(r.choice([0, 1, 7, 40, 90])))) for i in range(120)]
+    items = [(str(i), [r.choice(few) for _ in range(r.choice([1, 2, 3, 5, 8, 12]))]) for i in range(60)]
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in items] + [("none", None), ("blank", " ")], "item_id string, text string")
+    width, span = 3, 9
+    got = {x.id: x for x in decontaminate.find_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), bench, width=width, span=span).collect()}
+    assert len(got) == len(rows)
+    for key, text in rows:
+        words = text.split()
+        hit, phrases, near = set(), set(), set()
+        for item, own in items:
+            size = min(width, len(own))
+            for at in range(len(words) - size + 1):
+                if any(words[at : at + size] == own[i : i + size] for i in range(len(own) - size + 1)):
+                    hit.update(range(at, at + size))
+                    phrases.add(item)
+            if any(set(own) <= set(words[max(0, end - span) : end]) for end in range(1, len(words) + 1)):
+                near.add(item)
+        assert {w for a, b in got[key].hits for w in range(a, b)} == hit
+        assert (set(got[key]["items"]), set(got[key].near_items)) == (phrases, near)
+    assert any(x.near_items for x in got.values())
+
+
 def test_overlaps_do_not_depend_on_the_size_of_blocks(spark, docs, monkeypatch, tmp_path):
     base = nonsense(1, 120).split(" ")
     # The first three share words, the fourth touches the third, and the last has the id of the first.
