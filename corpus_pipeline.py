@@ -25,6 +25,10 @@ from cadence.session import new_checkpoint_location
 
 ROW = "_document_row"
 
+#: Bytes of documents that go to a Python worker at a time, unless the session sets its own limit.
+#: An executor holds several copies of a batch for each of its workers, and Spark's default of 64 MB fills it.
+BATCH_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -38,6 +42,8 @@ def any_columns(stage: Stage) -> Stage:
 
     @wraps(stage)
     def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(BATCH_SETTING, None) is None:
+            spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
         names = {f"further_{i}": c for i, c in enumerate(docs.columns) if c not in COLUMNS}
         plain = {c: name for name, c in names.items()}
         out = stage(spark, docs.toDF(*[plain.get(c, c) for c in docs.columns]), sf_dir)
