@@ -1,8 +1,15 @@
 """Column profiles of a table: nulls, empty strings, distinct values, extremes
-and longest text, for every column, in one aggregate pass."""
+and longest text, for every column.
+
+One pass takes everything but the distinct values. Those are counted column by
+column, each count reading its own column only: counted together, they would
+copy every row once for each column.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +41,6 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
         aggs += [
             F.count_if(c.isNull()).alias(f"n{i}"),
             (F.count_if(c == F.lit("")) if is_str else F.lit(0).cast("bigint")).alias(f"e{i}"),
-            F.count_distinct(c).alias(f"d{i}"),
             F.min(c).alias(f"lo{i}"),
             F.max(c).alias(f"hi{i}"),
             (F.max(F.octet_length(c)).cast("bigint") if is_str else F.lit(None).cast("bigint")).alias(f"b{i}"),
@@ -46,7 +52,6 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
                 F.lit(f.name).alias("column_name"),
                 F.col(f"n{i}").cast("bigint").alias("nulls"),
                 F.col(f"e{i}").cast("bigint").alias("empties"),
-                F.col(f"d{i}").cast("bigint").alias("distinct_values"),
                 _text(F.col(f"lo{i}"), f.dataType).alias("min_value"),
                 _text(F.col(f"hi{i}"), f.dataType).alias("max_value"),
                 F.col(f"b{i}").alias("max_bytes"),
@@ -54,7 +59,12 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
             for i, f in enumerate(df.schema.fields)
         ]
     )
-    return one.select(F.col("_rows").cast("bigint").alias("rows"), F.inline(rows)).select(
+    distinct = [
+        df.select(F.col(f"`{c}`").alias("_c")).agg(F.lit(c).alias("column_name"), F.count_distinct("_c").alias("distinct_values"))
+        for c in df.columns
+    ]
+    told = one.select(F.col("_rows").cast("bigint").alias("rows"), F.inline(rows))
+    return told.join(reduce(DataFrame.unionByName, distinct), "column_name").select(
         F.lit(table_name).alias("table_name"),
         "column_name",
         "rows",
