@@ -100,7 +100,7 @@ def build_songplays(
 ) -> DataFrame:
     """Build and store the songplays fact table; return its stored rows."""
     log, catalog = _inputs(spark, data_dir)
-    return _store(star.build_songplays(log, catalog), schemas.SONGPLAYS, database, buckets)
+    return _store(star.build_songplays(log, catalog, partitions=buckets), schemas.SONGPLAYS, database, buckets)
 
 
 def build_users(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
@@ -184,7 +184,7 @@ def load_star(
         began = time.monotonic()
         try:
             if name == "songplays":
-                df = star.build_songplays(log, catalog, start=start)
+                df = star.build_songplays(log, catalog, start=start, partitions=buckets)
             elif name == "users":
                 df = star.build_users(log)
             elif name == "songs":

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from cadence.operators import graph, ranking, sequences, sketches
-from cadence.operators.identity import with_identity
+from cadence.operators.identity import with_identity, with_time_identity
 
 
 def _sort_key(row):
@@ -194,3 +194,12 @@ def test_pagerank_and_components_match_pairwise_graph(spark):
     for members in groups.values():
         for a in members:
             assert comps[a] == (min(members), len(members))
+
+
+def test_time_identity_numbers_distinct_rows_in_order_and_places_them_once(spark):
+    rows = [(t, b, c) for t in ("2018-11-01 00:00:00", "2018-11-01 23:59:59", "2018-11-03 05:00:00", None) for b in (None, 2, 1) for c in ("é", "z", None)]
+    df = spark.createDataFrame(rows * 2, "t string, b int, c string").select(F.col("t").cast("timestamp_ntz").alias("t"), "b", "c")
+    numbered = with_time_identity(df, "id", ["t", "b", "c"], start=10, partitions=5)
+    got = {(str(r.t) if r.t else None, r.b, r.c): r.id for r in numbered.collect()}
+    order = sorted(rows, key=lambda r: [(v is not None, v.encode() if isinstance(v, str) else v or 0) for v in r])
+    assert numbered.count() == len(rows) and got == {r: 10 + i for i, r in enumerate(order)}
