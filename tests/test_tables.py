@@ -84,3 +84,18 @@ def test_forecast_meets_its_error_bar(spark):
     assert rows
     mape = sum(abs(r.forecast - r.actual) / r.actual for r in rows) / len(rows)
     assert mape <= 0.15
+
+
+def test_star_join_makes_every_combination_of_dimension_rows(spark, monkeypatch):
+    monkeypatch.setattr(star_jobs, "MANIFOLD_ARTISTS", 1)  # one of the two artists with several rows is sent to all tasks
+    frames = {
+        "songplays": spark.sql("SELECT id AS songplay_id, TIMESTAMP_NTZ '2018-11-04 13:00:00' AS start_time, 1 AS user_id, IF(id = 3, NULL, 'free') AS level, "
+                               "'s' || id AS song_id, 'a' || id AS artist_id FROM range(5)"),
+        "users": spark.sql("SELECT 1 AS user_id, n AS first_name, 'x' AS last_name, 'free' AS level FROM VALUES ('Ann'), ('Bo') t(n)"),
+        "songs": spark.sql("SELECT 's' || id AS song_id, 'T' AS title, 1999 AS year, CAST(200 AS DECIMAL(18,0)) AS duration FROM range(4)"),
+        "artists": spark.sql("SELECT 'a' || a.id AS artist_id, 'N' || b.id AS name, CAST(NULL AS STRING) AS location FROM range(4) a JOIN range(4) b ON b.id <= a.id"),
+    }
+    rows = star_jobs.star_join(frames).collect()
+    want = [(i, u, None if i == 4 else "T", n) for i in range(5) for u in ([None] if i == 3 else ["Ann", "Bo"]) for n in ([None] if i == 4 else [f"N{k}" for k in range(i + 1)])]
+    assert sorted(map(str, ((r.songplay_id, r.first_name, r.title, r.artist_name) for r in rows))) == sorted(map(str, want))
+    assert {(r.hour, r.weekday) for r in rows} == {(13, 0)}
