@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from cadence.operators import graph, ranking, sequences, sketches
+from cadence.operators import activity, graph, ranking, sequences, sketches
 from cadence.operators.identity import with_identity, with_time_identity
 
 
@@ -203,3 +203,11 @@ def test_time_identity_numbers_distinct_rows_in_order_and_places_them_once(spark
     got = {(str(r.t) if r.t else None, r.b, r.c): r.id for r in numbered.collect()}
     order = sorted(rows, key=lambda r: [(v is not None, v.encode() if isinstance(v, str) else v or 0) for v in r])
     assert numbered.count() == len(rows) and got == {r: 10 + i for i, r in enumerate(order)}
+
+
+def test_narrow_records_tell_records_apart_by_all_columns(spark):
+    rows = [(1, "x", None), (1, None, "x"), (1, "x", "x"), (1, "x", None), (2, None, None)]
+    narrow = activity.narrow_records(spark.createDataFrame(rows, "k int, a string, b string"), "k")
+    assert sorted(r.k for r in narrow.collect()) == [1, 1, 1, 2]
+    plan = narrow._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [k#" in plan and ", a#" not in plan.split("Aggregate [")[1].split("]")[0]
