@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
 import pytest
 
 from cadence import schemas
@@ -101,3 +102,14 @@ def test_recommended_songs_are_new_to_the_user_and_to_their_taste(spark):
     assert sorted((r.user_id, r["rank"]) for r in got) == [(u, n) for u in range(24) for n in (1, 2, 3)]
     assert not any(r.song_id in played[r.user_id] for r in got)
     assert sum(r.song_id.startswith(f"{r.user_id % 2}-") for r in got) >= 0.9 * len(got)
+
+
+def test_best_unplayed_items_equal_all_scores(spark):
+    rnd = np.random.default_rng(5)
+    users, items = rnd.normal(size=(40, 4)), rnd.normal(size=(5000, 4)) * rnd.random((5000, 1))
+    played = {(u, int(i)) for u in range(40) for i in np.argsort(-users[u] @ items.T)[: 3 * u]}
+    frames = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(side)], "id int, features array<float>") for side in (users, items)]
+    got = learning.best_unplayed(*frames, spark.createDataFrame(sorted(played), "user int, item int"), 5).collect()
+    for u in range(40):
+        best = sorted((r for r in got if r.user == u), key=lambda r: -r.score)[:5]
+        assert [r.item for r in best] == [int(i) for i in np.argsort(-users[u] @ items.T)[3 * u : 3 * u + 5]]
