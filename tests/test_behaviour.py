@@ -95,3 +95,19 @@ def test_segments_hold_users_nearest_to_their_centres(spark):
     own = distance[np.arange(len(x)), segment - 1]
     assert (distance >= 0.99 * own[:, None]).all() and (own**2).sum() <= 0.4 * (x**2).sum()
     assert learning.listener_segments(log.limit(0)).isEmpty() and learning.listener_segments(log.where("userId = '77'").limit(50)).count() <= 1
+
+
+def test_similar_sets_of_any_size_are_found_by_several_words_together(spark):
+    rnd = random.Random(3)
+    sides = [[], []]
+    for size in (1, 2, 5, 9, 13, 14, 20, 27, 28, 45):
+        for _ in range(6):
+            words = rnd.sample([f"w{i}" for i in range(60)], size)
+            sides[0].append(words)
+            sides[1].append(words[size // 4 :] + [f"x{i}" for i in range(size // 9)])
+    sets = [{frozenset(words) for words in side} for side in sides]
+    want = {(a, b) for a in sets[0] for b in sets[1] if len(a & b) / len(a | b) >= 0.6}
+    frames = [spark.createDataFrame([(sorted(words),) for words in side], "words array<string>") for side in sets]
+    found = similarity.similar_sets(*frames, 0.6)
+    assert {(frozenset(r.left_words), frozenset(r.right_words)) for r in found.collect()} == want
+    assert [len(similarity._choices(together, 5)) for together in (2, 3)] == [10, 10]
