@@ -211,3 +211,9 @@ def test_narrow_records_tell_records_apart_by_all_columns(spark):
     assert sorted(r.k for r in narrow.collect()) == [1, 1, 1, 2]
     plan = narrow._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [k#" in plan and ", a#" not in plan.split("Aggregate [")[1].split("]")[0]
+
+
+def test_ranks_are_put_together_without_broadcasts(spark):
+    inc = spark.createDataFrame([(i // 3, f"A{i % 7}") for i in range(60)], "s int, v string")
+    plan = graph.neighbour_counts(inc)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("shuffle_hash") == 2
