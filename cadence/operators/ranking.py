@@ -1,7 +1,8 @@
 """Competition ranks and top-k with ties, without a window over all items.
 
 ``rank = 1 + number of items in the group with a strictly greater score``.
-That depends only on the score value, so ranks are computed on the histogram
+The items are stored once, as they are read several times and often come from
+a long log. The rank depends only on the score value, so ranks are computed on the histogram
 of score values per group (one row per distinct score, far fewer than items)
 and joined back. Keeping ``rank <= k`` keeps every tie.
 """
@@ -13,11 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.session import stored
+
 
 def competition_rank(
     df: DataFrame, score: str, groups: Sequence[str] = (), k: int | None = None, out: str = "rank"
 ) -> DataFrame:
     """Add ``out`` = 1 + items of the same group with a greater ``score``; keep ranks <= k."""
+    df = stored(df, "scores")
     hist = df.groupBy(*groups, score).agg(F.count(F.lit(1)).alias("_n"))
     greater = Window.partitionBy(*groups).orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = hist.select(

@@ -111,3 +111,10 @@ def test_similar_sets_of_any_size_are_found_by_several_words_together(spark):
     found = similarity.similar_sets(*frames, 0.6)
     assert {(frozenset(r.left_words), frozenset(r.right_words)) for r in found.collect()} == want
     assert [len(similarity._choices(together, 5)) for together in (2, 3)] == [10, 10]
+
+
+def test_weekly_chart_counts_the_plays_once(spark):
+    fact = spark.sql("SELECT timestamp_ntz'2018-11-05 10:00:00' + make_dt_interval(id) AS start_time, concat('S', id % 3) AS song_id FROM range(14)")
+    chart = charts.top_songs_per_week(fact, 1)
+    assert "start_time" not in chart._jdf.queryExecution().analyzed().toString()
+    assert {(str(r.week_start), r.song_id, r.plays, r.prev_rank) for r in chart.collect()} == {("2018-11-05", "S0", 3, None), ("2018-11-12", "S1", 3, None)}
