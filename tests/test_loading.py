@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from cadence import schemas
 from cadence.operators import star
-from cadence.plans import ingest
+from cadence.plans import ingest, tables
 from cadence.sources import json_records as jr
 
 # A small made-up song catalog and activity log covering rounding, fan-out,
@@ -236,6 +237,18 @@ def test_event_loader_matches_a_python_parse(spark):
         assert (got.userId, got.ts, got.song, got.sessionId) == want
 
 
+def test_loading_the_same_files_again_leaves_the_stored_log_unread(spark, monkeypatch):
+    database = "again_" + uuid.uuid4().hex[:12]
+    tables.replace_rows(spark.createDataFrame([], schemas.LANDED_LOG), database, ingest.LOG_TABLE)
+    lines = lines_df(spark, {"log/a.json": [json.dumps(e) for e in EVENTS]})
+    first = ingest.incremental_log_load(spark, database, lines, PATHS).collect()
+    read = []
+    monkeypatch.setattr(ingest, "_checkpointed", lambda df, run=ingest._checkpointed: (read.extend(df.inputFiles()), run(df))[1])
+    again = ingest.incremental_log_load(spark, database, lines, PATHS).collect()
+    assert len(first) == len(EVENTS) and sorted(map(str, again)) == sorted(map(str, first))
+    assert not [path for path in read if f"/{ingest.LOG_TABLE}-" in path]
+
+
 def _no_duplicates(pairs):
     keys = [k for k, _ in pairs]
     if len(keys) != len(set(keys)):
