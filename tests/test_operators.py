@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from cadence import schemas
 from cadence.operators import activity, graph, ranking, sequences, sketches
 from cadence.operators.identity import with_identity, with_time_identity
 
@@ -217,3 +218,10 @@ def test_ranks_are_put_together_without_broadcasts(spark):
     inc = spark.createDataFrame([(i // 3, f"A{i % 7}") for i in range(60)], "s int, v string")
     plan = graph.neighbour_counts(inc)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("shuffle_hash") == 2
+
+
+def test_session_percentiles_move_no_songs(spark):
+    log = spark.range(3).select(*[F.col("id").cast("string").cast(f.dataType).alias(f.name) for f in schemas.LANDED_LOG.fields])
+    plan = activity.session_length_percentiles(log)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not [line for line in grouped if "artist#" in line]
