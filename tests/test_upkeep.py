@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections import Counter
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -183,3 +184,14 @@ def test_songs_under_several_ids_are_merged_through_chains(spark, tmp_path):
     assert got == {("S1", "S1", 3, 1, 2), ("S2", "S1", 3, 2, 2), ("S3", "S1", 3, 2, 2), ("S4", "S4", 1, 0, 0), ("S5", "S5", 1, 0, 0), ("S6", "S6", 1, 1, 1)}
     assert sorted(r.song_id for r in spark.table("merge_db.songplays").collect()) == ["S1", "S1", "S6"]
     assert {r.song_id for r in spark.table("merge_db.songs").collect()} == {"S1", "S4", "S5", "S6"}
+
+
+def test_missing_facts_differ_in_any_column_and_move_no_stored_texts(spark):
+    schema = "start_time timestamp_ntz, user_id int, level string, song_id string, artist_id string, session_id int, location string, user_agent string"
+    at = datetime(2018, 11, 1)
+    old = spark.createDataFrame([(at, 1, "free", "S", "A", 1, None, "x"), (at, 2, None, "S", "A", 1, "l", "x")], schema)
+    new = spark.createDataFrame([(at, 1, "free", "S", "A", 1, None, "x"), (at, 2, "free", "S", "A", 1, "l", "x"), (at, 1, "free", "S", "A", 1, "x", None)], schema)
+    missing = upkeep.missing_facts(new, old.repartition(3))
+    assert {(r.user_id, r.level, r.location) for r in missing.collect()} == {(2, "free", "l"), (1, "free", "x")}
+    joined = missing._jdf.queryExecution().optimizedPlan().toString().split("LeftAnti")[1]
+    assert "Project [start_time#" in joined and "AS _old#" in joined
