@@ -50,13 +50,15 @@ def number_lines(rows: DataFrame) -> DataFrame:
     Within one split Spark reads lines in file order, and a row's increasing
     id is contiguous inside its split. A line's number is its position in its
     split plus the line counts of the file's earlier splits, taken from one
-    small row per split. ``rows`` must hold every split of each of its files.
+    small row per split. These are sent to the lines, so that lines stay in
+    their splits, which Spark makes about equally long. ``rows`` must hold every
+    split of each of its files.
     """
     rows = rows.withColumn("_id", F.monotonically_increasing_id())
     splits = rows.groupBy("file_path", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
     earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    return rows.join(splits, ["file_path", "_block"]).select(
+    return rows.join(F.broadcast(splits), ["file_path", "_block"]).select(
         "file_path", (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("line_no"), "line"
     )
 

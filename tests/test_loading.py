@@ -374,3 +374,18 @@ def test_streamed_log_ingest_numbers_lines_of_split_files(spark, scratch_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     want = {("2018/11/day.json", pos, text) for pos, text in bad_at.items()} | {("small.json", 2, "{oops")}
     assert got == want
+
+
+def test_lines_are_numbered_where_they_are_read(spark, tmp_path):
+    from cadence.sources import raw_files
+
+    for name, n in (("a", 5), ("b", 3)):
+        (tmp_path / f"{name}.json").write_text("".join(f"{name}{i}\n" for i in range(1, n + 1)))
+    with_auto = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = raw_files.read_log_files(spark, str(tmp_path))
+        assert {(r.line, r.line_no) for r in lines.collect()} == {(f"{name}{i}", i) for name, n in (("a", 5), ("b", 3)) for i in range(1, n + 1)}
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_auto)
